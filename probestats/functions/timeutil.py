@@ -52,7 +52,7 @@ ARCHIVE_NAME = r"(\d{4}-\d{2}-\d{2})_daily\.([^./]+)\.(\d+)$"
 def archive_day(file_name: Column) -> Column:
     """Measurement day encoded in an archive file name (NULL if the name does not fit)."""
     text = F.regexp_extract(file_name, ARCHIVE_NAME, 1)
-    return F.try_to_date(F.when(text != "", text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.when(text != "", text), "yyyy-MM-dd")
 
 
 def archive_msm_id(file_name: Column) -> Column:
