@@ -248,3 +248,24 @@ f AS (SELECT cohort, type, count AS value, CAST(COUNT(*) AS BIGINT) AS frequency
 rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY cohort, type ORDER BY frequency DESC, value ASC) AS INT) AS rank FROM f)
 SELECT cohort, type, rank, value, frequency FROM rk WHERE rank <= 3
 """
+
+
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
+APPROX_RSD = 0.01
+
+
+def approx_distinct_origins_by_measurement(spark: SparkSession, root: str) -> DataFrame:
+    """Per measurement: exact result count and a sketch estimate of distinct origins."""
+    rows = read_results(spark, root, ["msm_id", "from"]).where(F.col("from").isNotNull())
+    return rows.groupBy("msm_id").agg(F.count(F.lit(1)).alias("results"),
+                                      F.approx_count_distinct("from", APPROX_RSD).alias("origins_approx"))
+
+
+def shared_origin_probe_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of probes linked, directly or through others, by a shared origin address."""
+    from probestats.operators import graph
+
+    results = read_results(spark, root, ["prb_id", "from"])
+    probes = results.where(F.col("prb_id").isNotNull()).select("prb_id")
+    groups = graph.connected_groups(spark, probes, graph.probe_origin_edges(results))
+    return graph.group_sizes(groups)
