@@ -44,18 +44,26 @@ def minute_stamp(ts: Column) -> Column:
     return F.concat_ws("-", day_stamp(ts), hh, mm)
 
 
-# Date and measurement id in an archive file name
-# ``.../YYYY-MM-DD_daily.<type>.<msm_id>``.
-ARCHIVE_NAME = r"(\d{4}-\d{2}-\d{2})_daily\.([^./]+)\.(\d+)$"
+# Archive file names end in ``YYYY-MM-DD_daily.<type>.<msm_id>``.
+DAILY_MARK = "_daily."
+
+
+def _base_name(file_name: Column) -> Column:
+    return F.substring_index(file_name, "/", -1)
 
 
 def archive_day(file_name: Column) -> Column:
-    """Measurement day encoded in an archive file name (NULL if the name does not fit)."""
-    text = F.regexp_extract(file_name, ARCHIVE_NAME, 1)
-    return F.try_to_date(F.when(text != "", text), "yyyy-MM-dd")
+    """Measurement day encoded in an archive file name (NULL if the name does not fit).
+
+    Plain substring and cast operations, cheap enough to run on every row.
+    """
+    base = _base_name(file_name)
+    return F.when(F.substring(base, 11, len(DAILY_MARK)) == F.lit(DAILY_MARK),
+                  F.substring(base, 1, 10).try_cast("date"))
 
 
 def archive_msm_id(file_name: Column) -> Column:
     """Measurement id encoded in an archive file name."""
-    text = F.regexp_extract(file_name, ARCHIVE_NAME, 3)
-    return F.when(text != "", text).try_cast("bigint")
+    base = _base_name(file_name)
+    return F.when(F.substring(base, 11, len(DAILY_MARK)) == F.lit(DAILY_MARK),
+                  F.substring_index(base, ".", -1).try_cast("bigint"))

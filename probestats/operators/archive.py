@@ -81,10 +81,17 @@ def backfill_plan(clamped: DataFrame) -> DataFrame:
 
 
 def stored_days(file_names: DataFrame) -> DataFrame:
-    """(msm_id, day) pairs already in the archive, read from file names."""
+    """(msm_id, day) of every archived file, read from its name.
+
+    Names are reduced to distinct files before they are parsed, so the
+    pattern runs once per file, not once per result row. A measurement-day
+    stored under several names appears more than once, which the anti joins
+    that use this table do not mind.
+    """
     files = file_names.select("file_name").distinct()
-    return (files.select(archive_msm_id(F.col("file_name")).alias("msm_id"), archive_day(F.col("file_name")).alias("day"))
-            .where(F.col("msm_id").isNotNull() & F.col("day").isNotNull()).distinct())
+    # Names that do not fit the pattern give NULL keys, which no anti join matches; filtering them here
+    # would be pushed below the distinct and parse every row.
+    return files.select(archive_msm_id(F.col("file_name")).alias("msm_id"), archive_day(F.col("file_name")).alias("day"))
 
 
 def missing_days(plan: DataFrame, stored: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -136,21 +143,29 @@ def first_landing(lines: DataFrame) -> DataFrame:
             .agg(F.min_by(F.col("line"), F.col("landed_at")).alias("line")))
 
 
+_LINE_VALUES = ["prb_id", "timestamp", "type", "origin"]
+
+
 def new_archive_rows(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows to add to the archive: parsed lines of files whose measurement-day is not stored.
 
-    A file that landed more than once contributes each line once.
+    Lines are parsed where they are read and rows of stored days are dropped
+    before the only shuffle, which keeps one copy of each (file, line) - the
+    earliest landing when a file landed more than once.
     """
-    parsed = result_rows(parse_lines(first_landing(lines)))
-    named = parsed.select("file_name", "line_no", archive_day(F.col("file_name")).alias("day"),
-                          archive_msm_id(F.col("file_name")).alias("msm_id"),
-                          "prb_id", "timestamp", "type", "origin")
-    return named.join(stored, ["msm_id", "day"], "left_anti").select(*ARCHIVE_COLUMNS)
+    parsed = result_rows(parse_lines(lines.select("file_name", "line_no", "line", "landed_at")), ("landed_at",))
+    named = parsed.select("file_name", "line_no", "landed_at", archive_day(F.col("file_name")).alias("day"),
+                          archive_msm_id(F.col("file_name")).alias("msm_id"), *_LINE_VALUES)
+    fresh = named.join(stored, ["msm_id", "day"], "left_anti")
+    once = fresh.groupBy("file_name", "line_no", "day", "msm_id").agg(
+        F.min_by(F.struct(*_LINE_VALUES), F.col("landed_at")).alias("_v"))
+    return once.select("file_name", "line_no", "day", "msm_id", *[F.col(f"_v.{c}").alias(c) for c in _LINE_VALUES])
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines that hold no JSON object, once per (file, line)."""
-    return unreadable_lines(parse_lines(first_landing(lines)))
+    bad = unreadable_lines(parse_lines(lines.select("file_name", "line_no", "line", "landed_at")), ("landed_at",))
+    return first_landing(bad)
 
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:

@@ -21,44 +21,49 @@ def _trim(c: Column) -> Column:
 
 
 def _is_object(text: Column) -> Column:
-    t = _trim(text)
-    return F.coalesce(t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull(), F.lit(False))
+    """``text`` (already trimmed) is one complete JSON object."""
+    return F.coalesce(text.startswith("{") & text.endswith("}") & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def _is_string(text: Column) -> Column:
-    return F.coalesce(_trim(text).startswith('"'), F.lit(False))
-
-
-def object_text(line: Column) -> Column:
-    """The JSON object held by a line, unwrapping JSON-string encodings; NULL if there is none."""
-    text = _trim(line)
-    result = F.when(_is_object(text), text)
-    for _ in range(MAX_PARSES - 1):
-        text = F.when(_is_string(text), F.get_json_object(text, "$"))
-        result = F.coalesce(result, F.when(_is_object(text), text))
-    return result
+def _unwrap(text: Column) -> Column:
+    """The decoded content of a JSON string literal, trimmed; NULL for anything else."""
+    return _trim(F.when(text.startswith('"'), F.get_json_object(text, "$")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``_object`` (the object text or NULL), ``_blank`` and the typed line fields.
 
-    Fields of the wrong kind (a string where an integer belongs) come out
-    NULL without discarding the rest of the record.
+    Each unwrapping level is its own column, computed once: a line is
+    parsed as an object, else decoded as a JSON string and tried again, at
+    most ``MAX_PARSES`` times in all. Fields of the wrong kind (a string
+    where an integer belongs) come out NULL without discarding the rest of
+    the record.
     """
-    obj = object_text(F.col("line"))
-    return (lines
-            .withColumn("_object", obj)
-            .withColumn("_blank", F.coalesce(_trim(F.col("line")) == "", F.lit(True)))
-            .withColumn("_fields", F.from_json(F.col("_object"), LINE_FIELDS)))
-
-
-def result_rows(parsed: DataFrame) -> DataFrame:
-    """Typed rows of the lines that yield a JSON object."""
-    return parsed.where(F.col("_object").isNotNull()).select(
-        "file_name", "line_no",
-        *[F.col(f"_fields.`{f.name}`").alias("origin" if f.name == "from" else f.name) for f in LINE_FIELDS.fields])
+    levels = [f"_t{i}" for i in range(MAX_PARSES)]
+    x = lines.withColumn(levels[0], _trim(F.col("line")))
+    for prev, cur in zip(levels, levels[1:]):
+        x = x.withColumn(cur, F.when(~_is_object(F.col(prev)), _unwrap(F.col(prev))))
+    obj = F.coalesce(*[F.when(_is_object(F.col(t)), F.col(t)) for t in levels])
+    return (x.withColumn("_object", obj)
+             .withColumn("_blank", F.coalesce(F.col(levels[0]) == "", F.lit(True)))
+             .withColumn("_fields", F.from_json(F.col("_object"), LINE_FIELDS))
+             .drop(*levels))
+
+
+def result_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of the lines that yield a JSON object, plus the ``carry`` columns.
+
+    The row is emitted by a generator over a zero- or one-element array; unlike
+    a filter, which the optimizer would rewrite in terms of the whole
+    unwrapping chain, it reads the object column computed once per line.
+    """
+    fields = [F.col(f"_fields.`{f.name}`").alias("origin" if f.name == "from" else f.name)
+              for f in LINE_FIELDS.fields]
+    one = F.when(F.col("_object").isNotNull(), F.array(F.struct(*fields)))
+    return parsed.select("file_name", "line_no", *carry, F.inline(one))
 
 
-def unreadable_lines(parsed: DataFrame) -> DataFrame:
+def unreadable_lines(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Non-empty lines that never yield an object, kept for inspection."""
-    return parsed.where(F.col("_object").isNull() & ~F.col("_blank")).select("file_name", "line_no", "line")
+    bad = F.when(F.col("_object").isNull() & ~F.col("_blank"), F.array(F.col("line")))
+    return parsed.select("file_name", "line_no", *carry, F.explode(bad).alias("line"))
