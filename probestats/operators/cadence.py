@@ -102,26 +102,34 @@ def gap_ecdf(compact: DataFrame, bucket_width: int = 3600) -> DataFrame:
     """Share of gaps at or below each distinct gap.
 
     The running sum is computed within buckets of ``bucket_width`` seconds
-    (each bucket is one small window partition); bucket offsets come from the
-    much smaller table of bucket totals.
+    (each bucket is one small window partition); bucket offsets and the
+    grand total come from the much smaller table of bucket totals. Everything
+    stays in one plan, so the gap table is computed once.
     """
     x = compact.withColumn("_b", F.floor(F.col("gap") / bucket_width))
     within = x.withColumn("_cum", F.sum("weight").over(
         Window.partitionBy("_b").orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     totals = x.groupBy("_b").agg(F.sum("weight").alias("_bt"))
-    offsets = totals.select("_b", (F.sum("_bt").over(Window.orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)) - F.col("_bt")).alias("_off"))
-    total = compact.select(F.sum("weight")).scalar()
+    offsets = totals.select(
+        "_b",
+        (F.sum("_bt").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_bt")).alias("_off"),
+        F.sum("_bt").over(Window.partitionBy()).alias("_total"))
     return (within.join(offsets, "_b")
-            .select("gap", ((F.col("_off") + F.col("_cum")) / total).alias("share")))
+            .select("gap", ((F.col("_off") + F.col("_cum")) / F.col("_total")).alias("share")))
 
 
 def gap_histogram(compact: DataFrame) -> DataFrame:
-    """One-second bins from the smallest to the largest gap; the last bin also holds the largest."""
-    lo = compact.select(F.min("gap")).scalar()
-    hi = compact.select(F.max("gap")).scalar()
-    bin_start = F.when(hi > lo, F.greatest(lo, F.least(F.col("gap"), hi - 1))).otherwise(lo)
-    return compact.groupBy(bin_start.alias("bin_start")).agg(F.sum("weight").cast("bigint").alias("frequency"))
+    """One-second bins from the smallest to the largest gap; the last bin also holds the largest.
+
+    Every gap is its own bin except the largest, which joins the bin below it
+    when the gaps are not all equal; the one-row table of bounds is joined on
+    the largest gap only.
+    """
+    bounds = compact.agg(F.max("gap").alias("_hi"), F.min("gap").alias("_lo"))
+    x = compact.join(F.broadcast(bounds), compact["gap"] == bounds["_hi"], "left")
+    bin_start = F.when(F.col("_hi").isNotNull() & (F.col("_hi") > F.col("_lo")), F.col("gap") - 1).otherwise(F.col("gap"))
+    return x.groupBy(bin_start.alias("bin_start")).agg(F.sum("weight").cast("bigint").alias("frequency"))
 
 
 def per_key_gap_summary(compact: DataFrame, key: str) -> DataFrame:

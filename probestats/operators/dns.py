@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from probestats.functions.dns_names import class_name, type_name
 from probestats.functions import dns_wire
 from probestats.functions.dns_wire import decode_base64_message
+from probestats.operators.joins import spread_for_python
 
 # Ship the decoder to Python workers by value, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(dns_wire)
@@ -75,6 +76,7 @@ def messages(resp: DataFrame) -> DataFrame:
                       F.struct(F.lit("answer").alias("kind"), F.col("abuf").alias("buf")))
     x = (resp.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", F.inline(buffers))
          .where(F.col("buf").isNotNull()))
+    x = spread_for_python(x)
     return x.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind",
                     decode_buffers(F.col("buf")).alias("m"))
 
@@ -86,15 +88,19 @@ def message_header(msgs: DataFrame) -> DataFrame:
 
 def questions(msgs: DataFrame) -> DataFrame:
     """One row per question of messages whose question section decoded fully."""
-    x = msgs.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind",
-                    F.inline("m.questions_list"))
+    # The outer generator plus a filter on its output keeps the optimizer from inferring a
+    # filter on the decoded column and evaluating the decoder a second time below the shuffle.
+    x = (msgs.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind",
+                     F.inline_outer("m.questions_list"))
+         .where(F.col("position").isNotNull()))
     return x.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind", "position", "qname",
                     type_name(F.col("qtype_code")).alias("qtype"), class_name(F.col("qclass_code")).alias("qclass"))
 
 
 def records(msgs: DataFrame) -> DataFrame:
     """One row per resource record decoded (records before a decode failure are kept)."""
-    x = msgs.select("msm_id", "prb_id", "timestamp", "response_index", "kind", F.inline("m.records"))
+    x = (msgs.select("msm_id", "prb_id", "timestamp", "response_index", "kind", F.inline_outer("m.records"))
+         .where(F.col("position").isNotNull()))
     return x.select("msm_id", "prb_id", "timestamp", "response_index", "kind", "section", "position", "name",
                     type_name(F.col("type_code")).alias("type"), "class_code", "ttl", "data")
 
