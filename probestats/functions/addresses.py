@@ -43,3 +43,25 @@ def stack_class(ipv4_count: Column, ipv6_count: Column) -> Column:
             .when(ipv4_count > 0, "ipv4_only")
             .when(ipv6_count > 0, "ipv6_only")
             .otherwise("neither"))
+
+
+# IPv6 text: hexadecimal groups and colons, optionally ending in a dotted IPv4 part.
+IPV6_TEXT = r"^(?=.*:)[0-9A-Fa-f:]+(:[0-9]{1,3}(\.[0-9]{1,3}){3})?$"
+
+
+def ip_class(addr: Column, method: str = "length") -> Column:
+    """Class of an origin: ``ignored``, ``shorter``, ``ipv4``, ``ipv6`` or ``longer``.
+
+    ``length`` is the census rule by character count; ``syntax`` looks at the
+    text itself, so a short IPv6 address such as ``2001:db8::1`` counts as IPv6.
+    """
+    if method == "length":
+        return origin_length_class(addr)
+    if method == "syntax":
+        n = F.length(addr)
+        return (F.when(n == 0, "ignored")
+                .when(ipv4_to_number(addr).isNotNull(), "ipv4")
+                .when(addr.rlike(IPV6_TEXT) & (n <= 45), "ipv6")
+                .when(n < 7, "shorter")
+                .otherwise("longer"))
+    raise ValueError(f"unknown method {method!r}")

@@ -32,3 +32,15 @@ def loss_measures(sent_total: Column, received_total: Column) -> list[Column]:
         packets_lost(sent_total, received_total).alias("packets_lost"),
         loss_rate(sent_total, received_total).alias("loss_rate"),
     ]
+
+
+def format_rate(rate: Column) -> Column:
+    """A rate as text with three decimals (ties rounded to even), ``None`` when NULL."""
+    return F.when(rate.isNotNull(), F.format_string("%.3f", F.bround(rate, 3))).otherwise(F.lit("None"))
+
+
+def valid_packet_counts(df, sent: str = "sent", rcvd: str = "rcvd"):
+    """Rows whose two counters are present and integral (text counters are cast, bad text dropped)."""
+    s = F.col(sent).try_cast("bigint")
+    r = F.col(rcvd).try_cast("bigint")
+    return df.withColumn(sent, s).withColumn(rcvd, r).where(both_counters(F.col(sent), F.col(rcvd)))

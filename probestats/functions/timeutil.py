@@ -67,3 +67,24 @@ def archive_msm_id(file_name: Column) -> Column:
     base = _base_name(file_name)
     return F.when(F.substring(base, 11, len(DAILY_MARK)) == F.lit(DAILY_MARK),
                   F.substring_index(base, ".", -1).try_cast("bigint"))
+
+
+def day_bounds(ts: Column) -> Column:
+    """First and last second of the UTC day holding ``ts``, as a struct (start, end)."""
+    start = day_start(ts)
+    return F.struct(start.alias("start"), (start + DAY - 1).alias("end"))
+
+
+ARCHIVE_ROOT = "/archive/results"
+
+
+def archive_name(ts: Column, result_type: Column, msm_id: Column, style: str = "day",
+                 root: str = ARCHIVE_ROOT, label: str = "daily") -> Column:
+    """Archive path ``<root>/YYYY/MM/<stamp>_<label>.<type>.<id>`` of a window starting at ``ts``.
+
+    ``style`` ``day`` stamps ``YYYY-MM-DD``, ``minute`` stamps ``YYYY-MM-DD-HH-MM`` (UTC).
+    """
+    stamp = day_stamp(ts) if style == "day" else minute_stamp(ts)
+    ym = F.date_format(utc_date(ts), "yyyy/MM")
+    return F.concat(F.lit(root + "/"), ym, F.lit("/"), stamp, F.lit(f"_{label}."), result_type, F.lit("."),
+                    msm_id.cast("string"))

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from probestats.functions.timeutil import (DAY, archive_day, archive_msm_id, day_stamp, epoch_day_number,
-                                           minute_stamp, utc_date)
+from probestats.functions.timeutil import DAY, archive_day, archive_msm_id, archive_name, epoch_day_number, utc_date
 from probestats.operators.joins import bounded_broadcast
 from probestats.sources.lines import parse_lines, result_rows, unreadable_lines
 
-ARCHIVE_ROOT = "/archive/results"
-
-
 def last_second_before(as_of: dt.date) -> int:
     """Epoch second of 23:59:59 UTC on the day before ``as_of``."""
     return int(dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc).timestamp()) - 1
@@ -72,10 +68,8 @@ def backfill_plan(clamped: DataFrame) -> DataFrame:
                                              (d.cast("bigint") * DAY + DAY - 1).alias("we"), F.lit(False).alias("ex")))
     windows = F.when(exact, F.array(F.struct(cs.alias("ws"), ce.alias("we"), F.lit(True).alias("ex")))).otherwise(day_seq)
     x = clamped.select("request_id", "msm_id", "msm_type", F.inline(windows))
-    stamp = F.when(F.col("ex"), minute_stamp(F.col("ws"))).otherwise(day_stamp(F.col("ws")))
-    ym = F.date_format(utc_date(F.col("ws")), "yyyy/MM")
-    name = F.concat(F.lit(ARCHIVE_ROOT + "/"), ym, F.lit("/"), stamp, F.lit("_daily."), F.col("msm_type"),
-                    F.lit("."), F.col("msm_id").cast("string"))
+    name = F.when(F.col("ex"), archive_name(F.col("ws"), F.col("msm_type"), F.col("msm_id"), "minute")
+                  ).otherwise(archive_name(F.col("ws"), F.col("msm_type"), F.col("msm_id"), "day"))
     return x.select("request_id", "msm_id", F.col("ws").alias("window_start"), F.col("we").alias("window_end"),
                     name.alias("file_name"))
 

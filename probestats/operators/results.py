@@ -117,3 +117,58 @@ def missing_summaries(results: DataFrame, measurements: DataFrame) -> DataFrame:
     used = results.where(F.col("msm_id").isNotNull()).groupBy("msm_id").agg(
         F.count(F.lit(1)).alias("results"))
     return used.join(measurements.select("msm_id"), "msm_id", "left_anti")
+
+
+def _attribute_columns() -> dict:
+    from probestats.functions.loss import loss_rate
+
+    return {
+        "filename": F.col("file_name"),
+        "measurement_id": F.col("msm_id"),
+        "probe_id": F.col("prb_id"),
+        "timestamp": F.col("timestamp"),
+        "target": F.col("summary_target"),
+        "loss_rate": loss_rate(F.col("sent"), F.col("rcvd")),
+        "packets_sent": F.col("sent"),
+        "packets_received": F.col("rcvd"),
+        "rtt_avg": clean_rtt(F.col("avg")),
+    }
+
+
+ATTRIBUTES = ("filename", "measurement_id", "probe_id", "timestamp", "target", "loss_rate", "packets_sent",
+              "packets_received", "rtt_avg")
+
+
+def select_attributes(results: DataFrame, *names: str) -> DataFrame:
+    """Select result attributes by name, case-insensitively.
+
+    ``results`` holds raw result fields and ``summary_target`` (see
+    ``attach_summary``). Known names: filename, measurement_id, probe_id,
+    timestamp, target, loss_rate, packets_sent, packets_received, rtt_avg.
+    """
+    cols = _attribute_columns()
+    out = []
+    for name in names:
+        key = name.lower()
+        if key not in cols:
+            raise ValueError(f"unknown attribute {name!r}; known: {', '.join(ATTRIBUTES)}")
+        out.append(cols[key].alias(key))
+    return results.select(*out)
+
+
+def filter_probe(results: DataFrame, probe_id: int | None = None) -> DataFrame:
+    """Results of one probe; ``None`` keeps every probe."""
+    return results if probe_id is None else results.where(F.col("prb_id") == F.lit(probe_id))
+
+
+def filter_type(results: DataFrame, result_type: str, column: str = "type") -> DataFrame:
+    """Results of one measurement type."""
+    return results.where(F.col(column) == F.lit(result_type))
+
+
+def union_results(*frames: DataFrame) -> DataFrame:
+    """Bag union of result frames of mixed types; absent columns are NULL, nothing is de-duplicated."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -131,3 +131,16 @@ SELECT g.msm_id, g.day, m.dst_name AS target, g.results, g.packets_sent, g.packe
        CAST(g.packets_sent - g.packets_received AS DOUBLE) / NULLIF(g.packets_sent, 0) AS loss_rate
 FROM g LEFT JOIN measurements m ON g.msm_id = m.msm_id
 """
+
+
+def origin_loss_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The origin loss job straight from JSON-lines result files (a file, folder or glob).
+
+    Lines are read as text, unwrapped and parsed against the declared result
+    schema; lines without a result object are left out (see
+    ``probestats.sources.files.unreadable_result_lines`` for the quarantine).
+    """
+    from probestats.sources.files import parse_result_records, read_result_lines
+
+    records = parse_result_records(read_result_lines(spark, paths))
+    return loss.loss_by_origin(records.select("from", "sent", "rcvd"), keep_invalid=True)

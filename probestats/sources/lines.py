@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from probestats.sources.schemas import LINE_FIELDS
 
@@ -30,7 +31,7 @@ def _unwrap(text: Column) -> Column:
     return _trim(F.when(text.startswith('"'), F.get_json_object(text, "$")))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType = LINE_FIELDS) -> DataFrame:
     """Add ``_object`` (the object text or NULL), ``_blank`` and the typed line fields.
 
     Each unwrapping level is its own column, computed once: a line is
@@ -46,19 +47,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     obj = F.coalesce(*[F.when(_is_object(F.col(t)), F.col(t)) for t in levels])
     return (x.withColumn("_object", obj)
              .withColumn("_blank", F.coalesce(F.col(levels[0]) == "", F.lit(True)))
-             .withColumn("_fields", F.from_json(F.col("_object"), LINE_FIELDS))
+             .withColumn("_fields", F.from_json(F.col("_object"), schema))
              .drop(*levels))
 
 
-def result_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def result_rows(parsed: DataFrame, carry: tuple[str, ...] = (), schema: T.StructType = LINE_FIELDS,
+                rename_origin: bool = True) -> DataFrame:
     """Typed rows of the lines that yield a JSON object, plus the ``carry`` columns.
 
     The row is emitted by a generator over a zero- or one-element array; unlike
     a filter, which the optimizer would rewrite in terms of the whole
     unwrapping chain, it reads the object column computed once per line.
     """
-    fields = [F.col(f"_fields.`{f.name}`").alias("origin" if f.name == "from" else f.name)
-              for f in LINE_FIELDS.fields]
+    fields = [F.col(f"_fields.`{f.name}`").alias("origin" if rename_origin and f.name == "from" else f.name)
+              for f in schema.fields]
     one = F.when(F.col("_object").isNotNull(), F.array(F.struct(*fields)))
     return parsed.select("file_name", "line_no", *carry, F.inline(one))
 

@@ -37,3 +37,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_loss_report(df: DataFrame, path: str, fmt: str = "tsv", decimals: bool = False) -> None:
+    """Save loss per key as tab-separated lines or one JSON record per line.
+
+    With ``decimals`` the loss rate is written with three decimals (NULL as ``None``).
+    """
+    from pyspark.sql import functions as F
+
+    from probestats.functions.loss import format_rate
+
+    out = df.withColumn("loss_rate", format_rate(F.col("loss_rate"))) if decimals else df
+    if fmt == "tsv":
+        write_tsv(out, path)
+    elif fmt == "json":
+        write_json(out, path)
+    else:
+        raise ValueError(f"unknown report format {fmt!r}")
