@@ -167,8 +167,29 @@ def filter_type(results: DataFrame, result_type: str, column: str = "type") -> D
 
 
 def union_results(*frames: DataFrame) -> DataFrame:
-    """Bag union of result frames of mixed types; absent columns are NULL, nothing is de-duplicated."""
-    out = frames[0]
+    """Bag union of result frames of mixed types; nothing is de-duplicated.
+
+    Absent columns are NULL. A column whose type differs between frames
+    (``result`` is an array for pings and an object for DNS) is kept as JSON
+    text, the form it has in the raw result files.
+    """
+    from pyspark.sql import types as T
+
+    types: dict[str, set] = {}
+    for f in frames:
+        for field in f.schema.fields:
+            types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    mixed = {name for name, seen in types.items() if len(seen) > 1}
+
+    def as_text(df: DataFrame) -> DataFrame:
+        for field in df.schema.fields:
+            if field.name in mixed:
+                complex_type = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType))
+                text = F.to_json(F.col(f"`{field.name}`")) if complex_type else F.col(f"`{field.name}`").cast("string")
+                df = df.withColumn(field.name, text)
+        return df
+
+    out = as_text(frames[0])
     for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+        out = out.unionByName(as_text(f), allowMissingColumns=True)
     return out
