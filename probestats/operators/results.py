@@ -77,17 +77,21 @@ def preview(results: DataFrame, limit: int = 20) -> DataFrame:
             .limit(limit))
 
 
-def duplicate_results(keyed: DataFrame) -> DataFrame:
-    """Results stored more than once under one (measurement, probe, second).
+def repeated_keys(keys_only: DataFrame) -> DataFrame:
+    """(msm_id, prb_id, timestamp) values that occur in more than one row (known probe and time only)."""
+    keys = ["msm_id", "prb_id", "timestamp"]
+    rows = keys_only.where(F.col("prb_id").isNotNull() & F.col("timestamp").isNotNull())
+    return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+
+
+def duplicate_results(candidates: DataFrame) -> DataFrame:
+    """Copies, files and whether all copies are identical, per repeated key.
 
-    ``keyed`` has ``msm_id, prb_id, timestamp, file_name`` and ``row_text``, a
-    canonical text of the whole row. A first aggregation finds the repeated
-    keys; only their rows are compared in full.
+    ``candidates`` holds only rows of repeated keys, with ``file_name`` and
+    ``row_text``, a canonical text of the whole row; rendering rows as text
+    is thus limited to the duplicates.
     """
     keys = ["msm_id", "prb_id", "timestamp"]
-    rows = keyed.where(F.col("prb_id").isNotNull() & F.col("timestamp").isNotNull())
-    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    candidates = rows.join(repeated, keys, "left_semi")
     return candidates.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_name").alias("files"),

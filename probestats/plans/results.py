@@ -50,14 +50,21 @@ def result_preview(spark: SparkSession, root: str, limit: int = PREVIEW_LIMIT) -
 
 
 def duplicate_result_report(spark: SparkSession, root: str) -> DataFrame:
-    """Results stored more than once under one measurement, probe and second."""
+    """Results stored more than once under one measurement, probe and second.
+
+    Repeated keys are found from the three key columns alone; only the rows
+    of those keys are then read in full and compared.
+    """
+    keys = ["msm_id", "prb_id", "timestamp"]
+    repeated = ops.repeated_keys(read_results(spark, root, keys))
     frames = []
     for name in RESULT_TABLES:
         t = read_table(spark, root, name)
-        frames.append(t.select("msm_id", "prb_id", "timestamp", "file_name",
-                               F.to_json(F.struct(*[F.col(f"`{c}`") for c in t.columns])).alias("row_text")))
-    keyed = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    return ops.duplicate_results(keyed)
+        whole = F.to_json(F.struct(*[F.col(f"`{c}`") for c in t.columns]))
+        frames.append(t.join(repeated, keys, "left_semi")
+                      .select(*keys, "file_name", whole.alias("row_text")))
+    candidates = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return ops.duplicate_results(candidates)
 
 
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:
