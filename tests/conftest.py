@@ -20,13 +20,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    # Tests own their session, so they may choose a checkpoint folder when
-    # the environment names none.
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="probestats-ckpt-")
-    session = build_session("local[4]", "probestats-tests", shuffle_partitions=8, extra_conf=conf)
+    session = build_session("local[4]", "probestats-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    # Tests own their session, so they may pick a checkpoint folder when none is configured.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="probestats-ckpt-"))
     yield session
     session.stop()
 
