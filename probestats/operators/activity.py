@@ -44,11 +44,13 @@ def activity_profile(rows: DataFrame, keys: list[str], with_targets: bool) -> Da
     map-side, so a hot key or a hot origin is reduced before it is shuffled.
     The second aggregation per key then sees one entry per distinct value.
     """
-    entries = [F.struct(F.lit("o").alias("kind"), F.col("origin").alias("value"))]
     if with_targets:
-        entries.append(F.struct(F.lit("t").alias("kind"), F.col("target").alias("value")))
-    exploded = rows.select(*keys, "ptype", F.explode(F.array(*entries)).alias("e"))
-    per_value = exploded.groupBy(*keys, F.col("e.kind").alias("kind"), F.col("e.value").alias("value")).agg(
+        entries = F.array(F.struct(F.lit("o").alias("kind"), F.col("origin").alias("value")),
+                          F.struct(F.lit("t").alias("kind"), F.col("target").alias("value")))
+        exploded = rows.select(*keys, "ptype", F.inline(entries))
+    else:
+        exploded = rows.select(*keys, "ptype", F.lit("o").alias("kind"), F.col("origin").alias("value"))
+    per_value = exploded.groupBy(*keys, "kind", "value").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col("ptype") == t).alias(f"n_{t}") for t in RESULT_TYPES],
     )

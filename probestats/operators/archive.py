@@ -194,3 +194,25 @@ def ingest(spark: SparkSession, lines: DataFrame, stored: DataFrame, archive_pat
     append_new(spark, new_archive_rows(lines, stored), archive_path, ["day", "msm_id", "file_name", "line_no"],
                ARCHIVE_SCHEMA, ["day", "msm_id"])
     append_new(spark, quarantined_lines(lines), quarantine_path, ["file_name", "line_no"], QUARANTINE_SCHEMA)
+
+
+def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """(day, msm_id) partitions already present in a results archive; empty when there is none."""
+    try:
+        existing = spark.read.parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], "day date, msm_id bigint")
+    return existing.select(F.col("day").cast("date"), F.col("msm_id").cast("bigint")).distinct()
+
+
+def write_archive(spark: SparkSession, results: DataFrame, root: str) -> None:
+    """Store typed results under ``year=/month=/day=/msm_id=`` folders, leaving stored measurement-days alone.
+
+    A measurement-day is written in one job with all its rows, so it appears
+    whole when the write commits; a measurement-day already present is
+    skipped, which makes re-running a load a no-op.
+    """
+    day = utc_date(F.col("timestamp"))
+    rows = (results.withColumn("day", day).withColumn("year", F.year(day)).withColumn("month", F.month(day)))
+    todo = rows.join(stored_partitions(spark, root), ["day", "msm_id"], "left_anti")
+    (todo.write.mode("append").partitionBy("year", "month", "day", "msm_id").parquet(root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probestats.functions.keys import pair_key
+from probestats.functions.keys import key_list, pair_key
 from probestats.operators import activity as ops
 from probestats.sources.sinks import write_csv, write_json
 from probestats.sources.tables import read_results, read_table
@@ -19,14 +19,9 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 def activity_profile_by_probe(spark: SparkSession, root: str) -> DataFrame:
     """Per probe: result counts by type and how often it used each origin and target."""
     prof = ops.activity_profile(_rows(spark, root), ["probe_id"], with_targets=True)
-    return prof.select(
-        "probe_id", "ping", "dns", "traceroute",
-        F.size("targets").alias("num_targets"), F.col("targets").alias("_t_map"),
-        "num_origins", "origins_list", "origins", "targets",
-    ).withColumn("targets_list", F.array_join(F.transform(F.array_sort(F.map_keys("_t_map")),
-                                                          lambda k: F.concat(k, F.lit(";"))), "")
-    ).select("probe_id", "ping", "dns", "traceroute", "num_targets", "targets_list",
-             "num_origins", "origins_list", "origins", "targets")
+    return prof.select("probe_id", "ping", "dns", "traceroute", F.size("targets").alias("num_targets"),
+                       key_list(F.col("targets")).alias("targets_list"), "num_origins", "origins_list",
+                       "origins", "targets")
 
 
 def activity_profile_by_probe_target(spark: SparkSession, root: str) -> DataFrame:

@@ -109,3 +109,19 @@ def test_summary_cache_versions(spark, sf_small, scratch):
     current = archive.read_summary_cache(spark, path)
     assert current.count() == merged.count()
     assert current.select("msm_id").distinct().count() == merged.count()
+
+
+def test_results_archive_skips_stored_days(spark, sf_tiny, scratch):
+    out = f"{scratch}/results-archive"
+    pings = spark.read.parquet(f"{sf_tiny}/ping_results.parquet").where("timestamp IS NOT NULL")
+    first_day = pings.select(F.min("timestamp")).first()[0] // 86400
+    early = pings.where(F.floor(F.col("timestamp") / 86400) == first_day)
+    ops.write_archive(spark, early, out)
+    n_early = early.count()
+    assert spark.read.parquet(out).count() == n_early
+    ops.write_archive(spark, pings, out)
+    assert spark.read.parquet(out).count() == pings.count()
+    ops.write_archive(spark, pings, out)
+    assert spark.read.parquet(out).count() == pings.count()
+    stored = ops.stored_partitions(spark, out).count()
+    assert stored == pings.select(F.floor(F.col("timestamp") / 86400), "msm_id").distinct().count()
