@@ -67,17 +67,19 @@ def responses(dns: DataFrame) -> DataFrame:
         F.col("response_count").cast("int"), F.col("r.result.ID").alias("response_id"),
         F.col("r.dst_addr").alias("destination_address"), F.col("r.src_addr").alias("source_address"),
         F.col("r.result.rt").alias("response_time"), F.col("r.result.abuf").alias("abuf"),
-        F.col("r.result.qbuf").alias("qbuf"), F.col("r.timed_out").alias("timed_out"))
+        F.col("r.result.qbuf").alias("qbuf"), F.col("r.timed_out").alias("timed_out"),
+        F.size(F.col("r.result.answers")).alias("summary_answers"))
 
 
 def messages(resp: DataFrame) -> DataFrame:
     """One decoded row per non-NULL buffer: kind 'query' for qbuf, 'answer' for abuf."""
     buffers = F.array(F.struct(F.lit("query").alias("kind"), F.col("qbuf").alias("buf")),
                       F.struct(F.lit("answer").alias("kind"), F.col("abuf").alias("buf")))
-    x = (resp.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", F.inline(buffers))
+    x = (resp.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "summary_answers",
+                     F.inline(buffers))
          .where(F.col("buf").isNotNull()))
     x = spread_for_python(x)
-    return x.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind",
+    return x.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind", "summary_answers",
                     decode_buffers(F.col("buf")).alias("m"))
 
 
@@ -131,3 +133,21 @@ def response_time_quantiles(resp: DataFrame, accuracy: int = 10000) -> DataFrame
         F.percentile_approx("response_time", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return agg.select("msm_id", "responses", F.get(F.col("_q"), 0).alias("rt_p50"),
                       F.get(F.col("_q"), 1).alias("rt_p90"), F.get(F.col("_q"), 2).alias("rt_p99"))
+
+
+def answer_summary_check(msgs: DataFrame) -> DataFrame:
+    """Per measurement: answer buffers, and those whose decoded answers disagree with the stored summary.
+
+    Results carry a pre-parsed list of answers beside the raw answer buffer;
+    a damaged buffer can decode to a different number of answer records, or
+    not at all.
+    """
+    answers = msgs.where(F.col("kind") == "answer")
+    decoded = F.col("m.answers")
+    summary = F.col("summary_answers")
+    has_summary = summary.isNotNull() & (summary >= 0)
+    return answers.groupBy("msm_id").agg(
+        F.count(F.lit(1)).alias("answer_buffers"),
+        F.count_if(F.col("m.decode_error").isNotNull()).alias("undecodable"),
+        F.count_if(has_summary).alias("with_summary"),
+        F.count_if(has_summary & (decoded.isNull() | (decoded != summary))).alias("disagreeing"))

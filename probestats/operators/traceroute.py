@@ -37,3 +37,24 @@ def path_summary(details: DataFrame) -> DataFrame:
                  F.count_if(F.col("destination_ip_responded")).alias("reached"),
                  F.count_if(F.col("last_hop_responded")).alias("last_hop_answered"),
                  F.avg("total_hops").alias("mean_hops")))
+
+
+def hop_loss(traces: DataFrame) -> DataFrame:
+    """Per measurement and hop number: traceroutes reaching the hop, replies, lost and answered replies.
+
+    Hops and their replies are exploded in place (a hop without replies
+    keeps one row) and counted in one combinable aggregation; a hop is
+    counted once, at its first reply. The median RTT keeps one counter per
+    distinct RTT per group.
+    """
+    hops = traces.select("msm_id", F.inline("result"))
+    replies = hops.select("msm_id", "hop", F.posexplode_outer("result").alias("pos", "r"))
+    grouped = replies.groupBy("msm_id", "hop").agg(
+        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("traceroutes"),
+        F.count("r").alias("replies"),
+        F.count_if(F.col("r.x") == "*").alias("lost"),
+        F.count_if(F.col("r.rtt").isNotNull()).alias("answered"),
+        F.percentile(F.col("r.rtt"), F.lit(0.5)).alias("rtt_median"))
+    return grouped.select("msm_id", "hop", "traceroutes", "replies", "lost", "answered",
+                          F.try_divide(F.col("lost").cast("double"), F.when(F.col("replies") > 0, F.col("replies")))
+                          .alias("loss_share"), "rtt_median")

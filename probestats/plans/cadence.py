@@ -153,3 +153,24 @@ l AS (SELECT *, lag(origin) OVER (PARTITION BY prb_id ORDER BY timestamp, origin
 SELECT prb_id, timestamp AS changed_at, prev AS old_origin, origin AS new_origin
 FROM l WHERE prev IS NOT NULL AND prev <> origin
 """
+
+
+def probe_firmware_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When each probe's firmware version changed, from all its results in time order."""
+    rows = (read_results(spark, root, ["prb_id", "timestamp", "fw"])
+            .where(F.col("prb_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("fw").isNotNull())
+            .select("prb_id", "timestamp", "fw").distinct())
+    linked = ops.previous_row(rows, ["prb_id"], ["timestamp", "fw"], [])
+    return (linked.where(F.col("_prev").isNotNull() & (F.col("_prev.fw") != F.col("fw")))
+            .select("prb_id", F.col("timestamp").alias("changed_at"), F.col("_prev.fw").alias("old_fw"),
+                    F.col("fw").alias("new_fw")))
+
+
+PROBE_FIRMWARE_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT prb_id, timestamp, fw FROM (
+             SELECT prb_id, timestamp, fw FROM ping_results UNION ALL SELECT prb_id, timestamp, fw FROM dns_results
+             UNION ALL SELECT prb_id, timestamp, fw FROM traceroute_results)
+           WHERE prb_id IS NOT NULL AND timestamp IS NOT NULL AND fw IS NOT NULL),
+l AS (SELECT *, lag(fw) OVER (PARTITION BY prb_id ORDER BY timestamp, fw) AS prev FROM d)
+SELECT prb_id, timestamp AS changed_at, prev AS old_fw, fw AS new_fw FROM l WHERE prev IS NOT NULL AND prev <> fw
+"""

@@ -21,7 +21,7 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 def dns_responses(spark: SparkSession, root: str) -> DataFrame:
     """One row per DNS response with addresses, response time and both raw buffers."""
-    return _responses(spark, root).drop("file_name")
+    return _responses(spark, root).drop("file_name", "summary_answers")
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +90,8 @@ SELECT prb_id, CAST(COUNT(*) AS BIGINT) AS results,
        CAST(COUNT(*) FILTER (WHERE "from" = '') AS BIGINT) AS empty_origin
 FROM dns_results GROUP BY prb_id
 """
+
+
+def dns_answer_summary_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per measurement: answer buffers whose decoded answers disagree with the stored answer summary."""
+    return ops.answer_summary_check(_messages(spark, root))

@@ -136,3 +136,23 @@ SELECT msm_id, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day,
        AVG(total_hops) AS mean_hops
 FROM ({TRACEROUTE_DETAILS_SQL}) d WHERE timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+
+def traceroute_hop_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per traceroute measurement and hop number: how many replies came back and how many were lost."""
+    return tr.hop_loss(read_table(spark, root, "traceroute_results").select("msm_id", "result"))
+
+
+TRACEROUTE_HOP_LOSS_SQL = """
+WITH h AS (SELECT msm_id, unnest(result) AS h FROM traceroute_results),
+t AS (SELECT msm_id, h.hop AS hop, CAST(COUNT(*) AS BIGINT) AS traceroutes FROM h GROUP BY ALL),
+r AS (SELECT msm_id, h.hop AS hop, unnest(h.result) AS r FROM h),
+g AS (SELECT msm_id, hop, CAST(COUNT(*) AS BIGINT) AS replies,
+             CAST(COUNT(*) FILTER (WHERE r.x = '*') AS BIGINT) AS lost,
+             CAST(COUNT(*) FILTER (WHERE r.rtt IS NOT NULL) AS BIGINT) AS answered,
+             quantile_cont(r.rtt, 0.5) AS rtt_median
+      FROM r GROUP BY ALL)
+SELECT t.msm_id, t.hop, t.traceroutes, COALESCE(g.replies, 0) AS replies, COALESCE(g.lost, 0) AS lost,
+       COALESCE(g.answered, 0) AS answered, CAST(g.lost AS DOUBLE) / NULLIF(g.replies, 0) AS loss_share, g.rtt_median
+FROM t LEFT JOIN g ON t.msm_id = g.msm_id AND t.hop IS NOT DISTINCT FROM g.hop
+"""
