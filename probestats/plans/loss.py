@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probestats.functions.loss import loss_measures
 from probestats.functions.timeutil import utc_date
 from probestats.operators import loss
 from probestats.operators.joins import attach_summary
