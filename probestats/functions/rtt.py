@@ -11,10 +11,16 @@ def clean_rtt(c: Column, decimals: int | None = 3) -> Column:
 
 
 def array_median(values: Column) -> Column:
-    """Median of a numeric array with no NULLs: middle value, or mean of the two middles."""
-    s = F.array_sort(values)
-    n = F.size(s)
-    mid = F.floor(n / 2).cast("int")
-    odd = F.get(s, mid)
-    even = (F.get(s, mid - 1) + F.get(s, mid)) / 2
-    return F.when(n > 0, F.when(F.pmod(n, F.lit(2)) == 1, odd).otherwise(even))
+    """Median of a numeric array with no NULLs: middle value, or mean of the two middles; NULL when empty.
+
+    The sorted array is bound once through a one-element ``transform`` (array
+    functions with lambdas are evaluated without code generation, so every
+    reference to an unbound expression would sort again).
+    """
+    def middle(s: Column) -> Column:
+        n = F.size(s)
+        lo = F.get(s, F.floor((n - 1) / 2).cast("int"))
+        hi = F.get(s, F.floor(n / 2).cast("int"))
+        return F.when(n > 0, (lo + hi) / 2)
+
+    return F.get(F.transform(F.array(F.array_sort(values)), middle), 0)
