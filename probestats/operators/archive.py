@@ -182,10 +182,14 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     existing = read_archive(spark, path, schema).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     cond = [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in keys]
     todo = rows.join(existing, cond, "left_anti")
-    writer = todo.select(*[f.name for f in schema.fields if f.name in todo.columns]).write.mode("append")
+    out = todo.select(*[f.name for f in schema.fields if f.name in todo.columns])
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Group rows by folder before writing, so each folder gets few files; adaptive execution
+        # splits a folder that holds a large share of the rows over several tasks.
+        out = out.hint("rebalance", *partition_by)
+        out.write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        out.write.mode("append").parquet(path)
 
 
 def ingest(spark: SparkSession, lines: DataFrame, stored: DataFrame, archive_path: str,
@@ -215,4 +219,5 @@ def write_archive(spark: SparkSession, results: DataFrame, root: str) -> None:
     day = utc_date(F.col("timestamp"))
     rows = (results.withColumn("day", day).withColumn("year", F.year(day)).withColumn("month", F.month(day)))
     todo = rows.join(stored_partitions(spark, root), ["day", "msm_id"], "left_anti")
-    (todo.write.mode("append").partitionBy("year", "month", "day", "msm_id").parquet(root))
+    folders = ["year", "month", "day", "msm_id"]
+    todo.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(root)
