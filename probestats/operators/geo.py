@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probestats.functions.addresses import ipv4_to_number
+from probestats.operators.joins import bounded_broadcast
 
 LOCATION_FIELDS = ["cc", "country", "st", "state", "city", "postcode", "lat", "lng", "areacode", "tz", "metrocode"]
 BUCKET = 65536
@@ -49,9 +50,11 @@ def locate_origins(origins: DataFrame, ranges: DataFrame) -> DataFrame:
 def tag_rows(rows: DataFrame, located: DataFrame, origin_col: str = "from") -> DataFrame:
     """Left join of rows with their origin's location; the row count is unchanged.
 
-    Adaptive execution splits the partitions of a hot origin (one shared
-    address can carry a large share of all rows) and broadcasts the located
-    side when it turns out small.
+    The located side has one row per distinct matched address. When it
+    provably fits the broadcast bound, rows are joined where they are read,
+    with no shuffle; otherwise the shuffled join runs and adaptive execution
+    splits the partitions of a hot origin (one shared address can carry a
+    large share of all rows).
     """
-    return rows.join(located.withColumnRenamed("origin", "_origin"),
-                     rows[f"`{origin_col}`"] == F.col("_origin"), "left").drop("_origin")
+    side = bounded_broadcast(located.withColumnRenamed("origin", "_origin"))
+    return rows.join(side, rows[f"`{origin_col}`"] == F.col("_origin"), "left").drop("_origin")

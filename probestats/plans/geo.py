@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from probestats.functions.loss import both_counters, loss_measures
 from probestats.operators import geo as ops
+from probestats.session import ensure_checkpoint_dir
 from probestats.operators.failures import flag_failures
 from probestats.sources.sinks import write_parquet
 from probestats.sources.tables import read_results, read_table
@@ -26,7 +27,10 @@ def geo_tag_results(spark: SparkSession, root: str) -> DataFrame:
     rows = read_results(spark, root, ["msm_id", "prb_id", "timestamp", "type", "from"])
     origins = rows.select(F.col("from").alias("origin"))
     located = ops.locate_origins(origins, _ranges(spark, root))
-    tagged = ops.tag_rows(rows, located)
+    # Store the small located table once in the shared checkpoint folder; the size check and the
+    # join then read it instead of repeating the range join.
+    ensure_checkpoint_dir(spark)
+    tagged = ops.tag_rows(rows, located.checkpoint())
     return tagged.select("msm_id", "prb_id", "timestamp", "type", F.col("from").alias("origin"),
                          *ops.LOCATION_FIELDS)
 
