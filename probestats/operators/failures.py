@@ -28,12 +28,12 @@ def flag_failures(results: DataFrame, threshold: float = FAILURE_THRESHOLD) -> D
             .withColumn("is_failure", failure_flag(F.col("type"), sent, rcvd, threshold)))
 
 
-def key_by_probe_time(flagged: DataFrame) -> DataFrame:
+def key_by_probe_time(flagged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """First stage of the failure analysis: each flagged record keyed by probe and second."""
     return flagged.select(
         key_or_sentinel(F.col("prb_id"), NO_PROBE_ID).alias("probe_key"),
         key_or_sentinel(F.col("timestamp"), NO_TIMESTAMP).alias("time_key"),
-        "msm_id", "type", "is_failure")
+        "msm_id", "type", "is_failure", *carry)
 
 
 def count_per_probe_second(keyed: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probestats.operators import failures as ops
-from probestats.sources.tables import read_results
+from probestats.sources.schemas import RESULT_TABLES
+from probestats.sources.tables import read_results, read_table
 
 FLAG_INPUT = ["msm_id", "prb_id", "timestamp", "type", "from", "sent", "rcvd"]
 
@@ -27,9 +28,25 @@ def failure_keyed_by_probe_time(spark: SparkSession, root: str) -> DataFrame:
     return ops.key_by_probe_time(_flagged(spark, root))
 
 
+def keyed_failure_records(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed, flagged records with each whole input record kept as JSON text in ``record``.
+
+    The three result shapes differ, so the full record travels as text
+    beside the typed keys and flag.
+    """
+    frames = []
+    for name in RESULT_TABLES:
+        t = read_table(spark, root, name)
+        whole = F.to_json(F.struct(*[F.col(f"`{c}`") for c in t.columns])).alias("record")
+        cols = [F.col(f"`{c}`") if c in t.columns else F.lit(None).cast("bigint").alias(c) for c in FLAG_INPUT]
+        frames.append(t.select(*cols, whole))
+    rows = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return ops.key_by_probe_time(ops.flag_failures(rows), ("record",))
+
+
 def write_keyed_failures(spark: SparkSession, root: str, out: str) -> None:
-    """Store the keyed records, clustered by key so the counting stage reads runs of one key."""
-    keyed = failure_keyed_by_probe_time(spark, root)
+    """Store the keyed whole records, clustered by key so the counting stage reads runs of one key."""
+    keyed = keyed_failure_records(spark, root)
     (keyed.repartitionByRange("probe_key", "time_key").sortWithinPartitions("probe_key", "time_key")
           .write.mode("overwrite").parquet(out))
 

@@ -47,3 +47,13 @@ def test_two_stage_failure_analysis_round_trip(spark, sf_small, scratch):
     rows = sum(spark.read.parquet(f"{sf_small}/{t}.parquet").count()
                for t in ("ping_results", "dns_results", "traceroute_results"))
     assert total == rows
+
+
+def test_keyed_data_set_keeps_whole_records(spark, sf_small, scratch):
+    import json
+    out = f"{scratch}/keyed-records"
+    failures.write_keyed_failures(spark, sf_small, out)
+    back = spark.read.parquet(out)
+    assert set(back.columns) >= {"probe_key", "time_key", "is_failure", "record"}
+    sample = json.loads(back.where("type = 'dns'").first().record)
+    assert "file_name" in sample and "msm_id" in sample
