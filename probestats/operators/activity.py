@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probestats.functions.addresses import origin_length_class, stack_class
+from probestats.functions.addresses import ip_class, stack_class
 from probestats.functions.keys import key_list
 from probestats.operators.joins import attach_summary
 
@@ -86,9 +86,13 @@ def origin_pairs(results: DataFrame) -> DataFrame:
             .distinct())
 
 
-def probe_ip_stack(pairs: DataFrame) -> DataFrame:
-    """IP stack of each probe from the length classes of its distinct origins."""
-    cls = origin_length_class(F.col("origin"))
+def probe_ip_stack(pairs: DataFrame, method: str = "length") -> DataFrame:
+    """IP stack of each probe from the classes of its distinct origins.
+
+    ``method`` ``length`` classes origins by character count (the census
+    rule); ``syntax`` by the address text, so short IPv6 forms count as IPv6.
+    """
+    cls = ip_class(F.col("origin"), method)
     per_probe = pairs.groupBy("prb_id").agg(
         F.count_if(cls == "ipv4").alias("ipv4_origins"),
         F.count_if(cls == "ipv6").alias("ipv6_origins"),

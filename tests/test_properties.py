@@ -50,3 +50,24 @@ def test_previous_row_matches_sorted_order(spark, rows, parts):
         for i, (t, o) in enumerate(series):
             want.append((p, t, o, series[i - 1] if i else None))
     assert got == sorted(want)
+
+
+def test_global_series_gaps(spark):
+    # Made-up timestamps of several probes pooled into one series (no key).
+    data = [(1, BASE), (2, BASE + 5), (1, BASE + 5), (3, BASE + 86400 + 1), (2, BASE + 2 * 86400)]
+    df = spark.createDataFrame(data, "prb_id bigint, timestamp bigint")
+    got = sorted(tuple(r) for r in ops.compact_gaps(ops.series_gaps(df, [])).collect())
+    ts = sorted(t for _, t in data)
+    want = {}
+    for a, b in zip(ts, ts[1:]):
+        want[b - a] = want.get(b - a, 0) + 1
+    assert got == sorted(want.items())
+
+
+def test_stack_by_syntax(spark):
+    from probestats.operators.activity import probe_ip_stack
+    pairs = spark.createDataFrame([(1, "2001:db8::1"), (1, "10.0.0.1"), (2, "2001:db8::1")], "prb_id bigint, origin string")
+    by_len = {r.prb_id: r.stack for r in probe_ip_stack(pairs).collect()}
+    by_syntax = {r.prb_id: r.stack for r in probe_ip_stack(pairs, "syntax").collect()}
+    assert by_len == {1: "ipv4_only", 2: "ipv4_only"}
+    assert by_syntax == {1: "both", 2: "ipv6_only"}
