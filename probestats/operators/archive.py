@@ -170,16 +170,42 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_
         return spark.createDataFrame([], schema)
 
 
+# Largest number of distinct partition values used to prune the existing table by value list.
+MAX_PRUNE_VALUES = 10_000
+
+
+def _prune(existing: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Restrict ``existing`` to the partitions whose ``column`` value occurs in ``rows``.
+
+    The distinct values (for a daily load, a few days) are a small bounded
+    list; with it the scan reads only those partition folders. Beyond
+    ``MAX_PRUNE_VALUES`` values the whole table is read.
+    """
+    values = [r[0] for r in rows.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
+    if len(values) > MAX_PRUNE_VALUES:
+        return existing
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return existing.where(cond)
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                schema: T.StructType, partition_by: list[str] | None = None) -> None:
     """Append ``rows`` whose ``keys`` the table at ``path`` does not hold yet.
 
     Rerunning after a failure, even one that stopped after part of a day was
     committed, adds only what is missing: the check is per row key, not per
-    day. Keys are compared NULL-safely, and when they include the partition
-    columns the existing table is pruned to the partitions being loaded.
+    day. Keys are compared NULL-safely. For a partitioned table only the
+    partitions of the first partition column that the new rows touch are
+    read (anti joins get no dynamic partition pruning, so the pruning is
+    explicit).
     """
-    existing = read_archive(spark, path, schema).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    existing = read_archive(spark, path, schema)
+    if partition_by:
+        existing = _prune(existing, rows, partition_by[0])
+    existing = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     cond = [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in keys]
     todo = rows.join(existing, cond, "left_anti")
     out = todo.select(*[f.name for f in schema.fields if f.name in todo.columns])

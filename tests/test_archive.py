@@ -125,3 +125,22 @@ def test_results_archive_skips_stored_days(spark, sf_tiny, scratch):
     assert spark.read.parquet(out).count() == pings.count()
     stored = ops.stored_partitions(spark, out).count()
     assert stored == pings.select(F.floor(F.col("timestamp") / 86400), "msm_id").distinct().count()
+
+
+def test_existing_archive_is_pruned_to_touched_days(spark, scratch):
+    import contextlib
+    import io
+    # Made-up existing rows on two days, stored partitioned by day; new rows touch one of them and a NULL day.
+    existing = spark.createDataFrame([("2025-03-02", "a"), ("2025-03-03", "b")], "day string, k string").withColumn(
+        "day", F.col("day").cast("date"))
+    existing.write.partitionBy("day").parquet(f"{scratch}/t")
+    table = spark.read.schema("k string, day date").parquet(f"{scratch}/t")
+    rows = spark.createDataFrame([("2025-03-02", "x"), (None, "y")], "day string, k string").withColumn(
+        "day", F.col("day").cast("date"))
+    pruned = ops._prune(table, rows, "day")
+    assert sorted(r.k for r in pruned.collect()) == ["a"]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        pruned.explain()
+    scan = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line][0]
+    assert "2025-03-02" in scan and "2025-03-03" not in scan
