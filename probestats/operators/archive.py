@@ -170,19 +170,43 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_
         return spark.createDataFrame([], schema)
 
 
-# Largest number of distinct partition values used to prune the existing table by value list.
+# Largest number of distinct partition values read by folder name; beyond it the whole table is read.
 MAX_PRUNE_VALUES = 10_000
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _prune(existing: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Restrict ``existing`` to the partitions whose ``column`` value occurs in ``rows``.
+def touched_values(rows: DataFrame, column: str) -> list | None:
+    """Distinct values of ``column`` in ``rows`` (a small bounded list, such as the days of a load), or
+    None when there are more than ``MAX_PRUNE_VALUES``."""
+    values = [r[0] for r in rows.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
+    return None if len(values) > MAX_PRUNE_VALUES else values
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list | None,
+                    above: str = "") -> DataFrame:
+    """Rows of a partitioned table whose ``column`` folder is one of ``values``.
 
-    The distinct values (for a daily load, a few days) are a small bounded
-    list; with it the scan reads only those partition folders. Beyond
-    ``MAX_PRUNE_VALUES`` values the whole table is read.
+    Only the matching folders are listed (a glob below ``path``, with
+    ``above`` matching any partition levels above ``column``), so the cost
+    follows the data being loaded rather than the size of the table.
+    ``values`` None reads the whole table.
     """
-    values = [r[0] for r in rows.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
-    if len(values) > MAX_PRUNE_VALUES:
+    if values is None:
+        return read_archive(spark, path, schema)
+    if not values:
+        return spark.createDataFrame([], schema)
+    names = sorted({NULL_PARTITION if v is None else str(v) for v in values})
+    pattern = f"{path.rstrip('/')}/{above}{column}={{{','.join(names)}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _prune(existing: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Restrict ``existing`` to rows whose ``column`` value occurs in ``rows`` (partition pruning)."""
+    values = touched_values(rows, column)
+    if values is None:
         return existing
     known = [v for v in values if v is not None]
     cond = F.col(column).isin(known) if known else F.lit(False)
@@ -198,13 +222,14 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     Rerunning after a failure, even one that stopped after part of a day was
     committed, adds only what is missing: the check is per row key, not per
     day. Keys are compared NULL-safely. For a partitioned table only the
-    partitions of the first partition column that the new rows touch are
-    read (anti joins get no dynamic partition pruning, so the pruning is
-    explicit).
+    folders of the first partition column that the new rows touch are
+    listed and read (anti joins get no dynamic partition pruning, so the
+    pruning is explicit).
     """
-    existing = read_archive(spark, path, schema)
     if partition_by:
-        existing = _prune(existing, rows, partition_by[0])
+        existing = read_partitions(spark, path, schema, partition_by[0], touched_values(rows, partition_by[0]))
+    else:
+        existing = read_archive(spark, path, schema)
     existing = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     cond = [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in keys]
     todo = rows.join(existing, cond, "left_anti")
@@ -226,13 +251,12 @@ def ingest(spark: SparkSession, lines: DataFrame, stored: DataFrame, archive_pat
     append_new(spark, quarantined_lines(lines), quarantine_path, ["file_name", "line_no"], QUARANTINE_SCHEMA)
 
 
-def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """(day, msm_id) partitions already present in a results archive; empty when there is none."""
-    try:
-        existing = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], "day date, msm_id bigint")
-    return existing.select(F.col("day").cast("date"), F.col("msm_id").cast("bigint")).distinct()
+def stored_partitions(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
+    """(day, msm_id) partitions present in a results archive, optionally only for ``days``."""
+    schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                           T.StructField("day", T.DateType()), T.StructField("msm_id", T.LongType())])
+    existing = read_partitions(spark, root, schema, "day", days, above="year=*/month=*/")
+    return existing.select("day", "msm_id").distinct()
 
 
 def write_archive(spark: SparkSession, results: DataFrame, root: str) -> None:
@@ -244,6 +268,6 @@ def write_archive(spark: SparkSession, results: DataFrame, root: str) -> None:
     """
     day = utc_date(F.col("timestamp"))
     rows = (results.withColumn("day", day).withColumn("year", F.year(day)).withColumn("month", F.month(day)))
-    todo = rows.join(stored_partitions(spark, root), ["day", "msm_id"], "left_anti")
+    todo = rows.join(stored_partitions(spark, root, touched_values(rows, "day")), ["day", "msm_id"], "left_anti")
     folders = ["year", "month", "day", "msm_id"]
     todo.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(root)
