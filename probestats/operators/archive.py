@@ -226,21 +226,26 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     listed and read (anti joins get no dynamic partition pruning, so the
     pruning is explicit).
     """
-    if partition_by:
-        existing = read_partitions(spark, path, schema, partition_by[0], touched_values(rows, partition_by[0]))
-    else:
-        existing = read_archive(spark, path, schema)
-    existing = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
-    cond = [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in keys]
-    todo = rows.join(existing, cond, "left_anti")
-    out = todo.select(*[f.name for f in schema.fields if f.name in todo.columns])
-    if partition_by:
-        # Group rows by folder before writing, so each folder gets few files; adaptive execution
-        # splits a folder that holds a large share of the rows over several tasks.
-        out = out.hint("rebalance", *partition_by)
-        out.write.mode("append").partitionBy(*partition_by).parquet(path)
-    else:
-        out.write.mode("append").parquet(path)
+    # The new rows are used twice (touched folders, then the write); keep them for this call only.
+    rows = rows.persist()
+    try:
+        if partition_by:
+            existing = read_partitions(spark, path, schema, partition_by[0], touched_values(rows, partition_by[0]))
+        else:
+            existing = read_archive(spark, path, schema)
+        existing = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        cond = [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in keys]
+        todo = rows.join(existing, cond, "left_anti")
+        out = todo.select(*[f.name for f in schema.fields if f.name in todo.columns])
+        if partition_by:
+            # Group rows by folder before writing, so each folder gets few files; adaptive execution
+            # splits a folder that holds a large share of the rows over several tasks.
+            out = out.hint("rebalance", *partition_by)
+            out.write.mode("append").partitionBy(*partition_by).parquet(path)
+        else:
+            out.write.mode("append").parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def ingest(spark: SparkSession, lines: DataFrame, stored: DataFrame, archive_path: str,
