@@ -33,8 +33,8 @@ def summaries(measurements: DataFrame) -> DataFrame:
 def attach_summary(results: DataFrame, measurements: DataFrame, id_col: str = "msm_id") -> DataFrame:
     """Left lookup of each result's summary: adds ``summary_type``, ``summary_target``
     and ``has_summary``. Result rows are never dropped or repeated, because a
-    measurement id occurs at most once in the summary table."""
-    lookup = bounded_broadcast(summaries(measurements).dropDuplicates(["_summary_msm_id"]))
+    measurement id occurs at most once in the summary table (its key)."""
+    lookup = bounded_broadcast(summaries(measurements))
     joined = results.join(lookup, results[id_col] == lookup["_summary_msm_id"], "left")
     return (joined
             .withColumn("has_summary", F.col("_summary_msm_id").isNotNull())
