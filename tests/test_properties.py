@@ -66,6 +66,7 @@ def test_global_series_gaps(spark):
 
 def test_stack_by_syntax(spark):
     from probestats.operators.activity import probe_ip_stack
+    # Made-up probe/origin pairs with documentation addresses.
     pairs = spark.createDataFrame([(1, "2001:db8::1"), (1, "10.0.0.1"), (2, "2001:db8::1")], "prb_id bigint, origin string")
     by_len = {r.prb_id: r.stack for r in probe_ip_stack(pairs).collect()}
     by_syntax = {r.prb_id: r.stack for r in probe_ip_stack(pairs, "syntax").collect()}
