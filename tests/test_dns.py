@@ -130,3 +130,23 @@ def test_approx_response_time_within_rank_bounds(spark, sf_small):
         for q, v in zip((0.5, 0.9, 0.99), (got[m].rt_p50, got[m].rt_p90, got[m].rt_p99)):
             assert v in set(vals)
             assert (a < v).mean() <= q + 0.01 and (a <= v).mean() >= q - 0.01
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.binary(max_size=200))
+def test_decoder_never_raises_on_random_bytes(raw):
+    out = decode_message(raw)
+    assert out["decode_error"] in (None, "short", "truncated", "pointer_loop")
+    if out["decode_error"] in ("short",):
+        assert out.get("msg_id") is None
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text(max_size=80))
+def test_decoder_never_raises_on_random_text(text):
+    out = decode_base64_message(text)
+    assert out is not None and "decode_error" in out
