@@ -57,8 +57,14 @@ def count_keyed_failures(spark: SparkSession, keyed_path: str) -> DataFrame:
 
 
 def results_per_probe_second(spark: SparkSession, root: str) -> DataFrame:
-    """Number of results per probe and second, any type (NULL is a value of its own)."""
-    return ops.count_per_probe_second(failure_keyed_by_probe_time(spark, root))
+    """Number of results per probe and second, any type (NULL is a value of its own).
+
+    Counts the typed columns directly; ``write_keyed_failures`` and
+    ``count_keyed_failures`` run the same count as two stages through a
+    stored keyed data set, with the same result.
+    """
+    rows = read_results(spark, root, ["prb_id", "timestamp"])
+    return rows.groupBy("prb_id", "timestamp").agg(F.count(F.lit(1)).alias("results"))
 
 
 def probe_keyed_results(spark: SparkSession, root: str) -> DataFrame:
