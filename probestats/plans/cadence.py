@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probestats.functions.timeutil import utc_date
 from probestats.operators import cadence as ops
 from probestats.sources.tables import read_results, read_table
 
@@ -174,3 +175,31 @@ WITH d AS (SELECT DISTINCT prb_id, timestamp, fw FROM (
 l AS (SELECT *, lag(fw) OVER (PARTITION BY prb_id ORDER BY timestamp, fw) AS prev FROM d)
 SELECT prb_id, timestamp AS changed_at, prev AS old_fw, fw AS new_fw FROM l WHERE prev IS NOT NULL AND prev <> fw
 """
+
+
+def probe_daily_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Per probe, ping measurement and UTC day: results received against results expected from the interval.
+
+    Distinct seconds count once (repeated rows collapse); the expected number
+    is whole intervals per day (86,400 div step, the largest step seen that
+    day); availability is capped at 1.
+    """
+    pings = read_table(spark, root, "ping_results").select("prb_id", "msm_id", "timestamp", "step")
+    rows = pings.where(F.col("prb_id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("step") > 0))
+    per_second = rows.groupBy("prb_id", "msm_id", "timestamp").agg(F.max("step").alias("step"))
+    daily = per_second.groupBy("prb_id", "msm_id", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("results"), F.max("step").alias("step"))
+    expected = F.floor(F.lit(86400) / F.col("step")).cast("bigint")
+    return daily.select("prb_id", "msm_id", "day", "results", "step", expected.alias("expected"),
+                        F.least(F.lit(1.0), F.col("results") / expected).alias("availability"))
+
+
+PROBE_DAILY_AVAILABILITY_SQL = """
+WITH s AS (SELECT prb_id, msm_id, timestamp, MAX(step) AS step FROM ping_results
+           WHERE prb_id IS NOT NULL AND timestamp IS NOT NULL AND step > 0 GROUP BY ALL),
+d AS (SELECT prb_id, msm_id, CAST(make_timestamp(timestamp * 1000000) AS DATE) AS day,
+             CAST(COUNT(*) AS BIGINT) AS results, MAX(step) AS step FROM s GROUP BY ALL)
+SELECT prb_id, msm_id, day, results, step, CAST(86400 // step AS BIGINT) AS expected,
+       LEAST(1.0, results / CAST(86400 // step AS DOUBLE)) AS availability
+FROM d
+"""
