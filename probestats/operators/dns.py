@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probestats.functions.dns_names import class_name, type_name
+from probestats.functions.timeutil import hour_start_ts
 from probestats.functions import dns_wire
 from probestats.functions.dns_wire import decode_base64_message
 from probestats.operators.joins import spread_for_python
@@ -151,3 +152,27 @@ def answer_summary_check(msgs: DataFrame) -> DataFrame:
         F.count_if(F.col("m.decode_error").isNotNull()).alias("undecodable"),
         F.count_if(has_summary).alias("with_summary"),
         F.count_if(has_summary & (decoded.isNull() | (decoded != summary))).alias("disagreeing"))
+
+
+def resolver_outcomes(dns: DataFrame) -> DataFrame:
+    """Per resolver and UTC hour: query attempts, answered ones, timeouts and socket errors.
+
+    Each response of a result is one attempt at its own destination; a result
+    with only an error is one attempt at the row's address, or at its target
+    name when the socket error left no address.
+    """
+    single = F.array(F.struct(F.col("dst_addr").alias("resolver"), F.lit(True).alias("answered"),
+                              F.lit(False).alias("timeout"), F.lit(False).alias("socket")))
+    many = F.transform(F.col("resultset"), lambda e: F.struct(
+        e["dst_addr"].alias("resolver"), e["result"].isNotNull().alias("answered"),
+        e["error"]["timeout"].isNotNull().alias("timeout"), e["error"]["socket"].isNotNull().alias("socket")))
+    error_only = F.array(F.struct(F.coalesce(F.col("dst_addr"), F.col("dst_name")).alias("resolver"),
+                                  F.lit(False).alias("answered"), F.col("error.timeout").isNotNull().alias("timeout"),
+                                  F.col("error.socket").isNotNull().alias("socket")))
+    attempts = (F.when(F.col("result").isNotNull(), single)
+                .when(F.coalesce(F.size("resultset") > 0, F.lit(False)), many)
+                .otherwise(error_only))
+    x = dns.select(hour_start_ts(F.col("timestamp")).alias("hour"), F.inline(attempts))
+    return x.groupBy("resolver", "hour").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("answered").alias("answered"),
+        F.count_if("timeout").alias("timeouts"), F.count_if("socket").alias("socket_errors"))

@@ -95,3 +95,27 @@ FROM dns_results GROUP BY prb_id
 def dns_answer_summary_check(spark: SparkSession, root: str) -> DataFrame:
     """Per measurement: answer buffers whose decoded answers disagree with the stored answer summary."""
     return ops.answer_summary_check(_messages(spark, root))
+
+
+def dns_resolver_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """DNS attempts, answers, timeouts and socket errors per resolver and UTC hour."""
+    return ops.resolver_outcomes(_dns(spark, root).select(
+        "timestamp", "dst_addr", "dst_name", "error", "result", "resultset"))
+
+
+DNS_RESOLVER_OUTCOMES_SQL = """
+WITH a AS (
+  SELECT timestamp, dst_addr AS resolver, TRUE AS answered, FALSE AS timeout, FALSE AS socket
+  FROM dns_results WHERE result IS NOT NULL
+  UNION ALL
+  SELECT timestamp, e.dst_addr, e.result IS NOT NULL, e.error.timeout IS NOT NULL, e.error.socket IS NOT NULL
+  FROM (SELECT timestamp, unnest(resultset) AS e FROM dns_results WHERE result IS NULL AND len(resultset) > 0)
+  UNION ALL
+  SELECT timestamp, COALESCE(dst_addr, dst_name), FALSE, error.timeout IS NOT NULL, error.socket IS NOT NULL
+  FROM dns_results WHERE result IS NULL AND COALESCE(len(resultset), 0) = 0)
+SELECT resolver, to_timestamp(timestamp - timestamp % 3600) AS hour, CAST(COUNT(*) AS BIGINT) AS attempts,
+       CAST(COUNT(*) FILTER (WHERE answered) AS BIGINT) AS answered,
+       CAST(COUNT(*) FILTER (WHERE timeout) AS BIGINT) AS timeouts,
+       CAST(COUNT(*) FILTER (WHERE socket) AS BIGINT) AS socket_errors
+FROM a GROUP BY 1, 2
+"""

@@ -7,7 +7,8 @@ from tests.oracle import assert_matches
 
 @pytest.mark.parametrize("job,sql", [(ping.traceroute_hop_loss, ping.TRACEROUTE_HOP_LOSS_SQL),
                                      (cadence.probe_firmware_changes, cadence.PROBE_FIRMWARE_CHANGES_SQL),
-                                     (cadence.probe_daily_availability, cadence.PROBE_DAILY_AVAILABILITY_SQL)])
+                                     (cadence.probe_daily_availability, cadence.PROBE_DAILY_AVAILABILITY_SQL),
+                                     (dns.dns_resolver_outcomes, dns.DNS_RESOLVER_OUTCOMES_SQL)])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_added_jobs_match_sql(spark, request, job, sql, which):
     root = request.getfixturevalue(which)
