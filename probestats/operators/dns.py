@@ -19,7 +19,7 @@ from probestats.functions.dns_names import class_name, type_name
 from probestats.functions.timeutil import hour_start_ts
 from probestats.functions import dns_wire
 from probestats.functions.dns_wire import decode_base64_message
-from probestats.operators.joins import spread_for_python
+from probestats.operators.partitioning import spread_for_python
 
 # Ship the decoder to Python workers by value, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(dns_wire)

@@ -40,16 +40,3 @@ def attach_summary(results: DataFrame, measurements: DataFrame, id_col: str = "m
             .withColumn("has_summary", F.col("_summary_msm_id").isNotNull())
             .drop("_summary_msm_id"))
 
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before a CPU-heavy Python step.
-
-    Only when the input arrives in fewer partitions than the default
-    parallelism (for example one large unsplittable file) are rows dealt out
-    round-robin; inputs already split into many tasks are left as they are,
-    so large scans pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
