@@ -13,16 +13,20 @@ from probestats.functions.timeutil import DAY, archive_day, archive_msm_id, arch
 from probestats.operators.joins import bounded_broadcast
 from probestats.sources.lines import parse_lines, result_rows, unreadable_lines
 
+
 def last_second_before(as_of: dt.date) -> int:
     """Epoch second of 23:59:59 UTC on the day before ``as_of``."""
     return int(dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc).timestamp()) - 1
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:
-    """One row per (request, measurement) from the work lists; NULL ids dropped, repeats kept once."""
+    """One row per (request, measurement) from the work lists; NULL ids dropped, repeats kept once.
+
+    Ids are made distinct within each list and a request id occurs once in
+    the table (its key), so no shuffle is needed.
+    """
     ids = F.array_distinct(F.filter(F.col("measurements"), lambda x: x.isNotNull()))
-    return (requests.select("request_id", F.explode(ids).alias("msm_id"), "start_time", "stop_time", "mode")
-            .dropDuplicates(["request_id", "msm_id"]))
+    return requests.select("request_id", F.explode(ids).alias("msm_id"), "start_time", "stop_time", "mode")
 
 
 def day_windows(requests: DataFrame, as_of: dt.date) -> DataFrame:
