@@ -41,3 +41,11 @@ def test_time_window_reaches_the_scan(spark, sf_tiny):
 def test_summary_lookup_is_broadcast(spark, sf_tiny):
     text = plan_text(results.results_with_summary(spark, sf_tiny))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["dns_messages", "dns_questions", "dns_records", "dns_qtype_export",
+                                  "dns_rcode_by_measurement"])
+def test_dns_decoder_runs_once(spark, sf_tiny, name):
+    from probestats.plans import dns
+    text = plan_text(getattr(dns, name)(spark, sf_tiny))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", text, flags=re.M)) == 1
