@@ -40,9 +40,12 @@ def test_profile_counts_sum_to_rows(spark, sf_small):
 
 
 def test_profile_save_round_trip(spark, sf_tiny, scratch):
+    from probestats.sources.files import read_profiles
+    from tests.oracle import normalized
+
     activity.save_probe_profile(spark, sf_tiny, f"{scratch}/json", f"{scratch}/csv")
-    back = spark.read.json(f"{scratch}/json")
-    assert back.count() == activity.activity_profile_by_probe(spark, sf_tiny).count()
+    back = read_profiles(spark, f"{scratch}/json")
+    assert normalized(back.collect()) == normalized(activity.activity_profile_by_probe(spark, sf_tiny).collect())
     header = spark.read.option("header", "true").csv(f"{scratch}/csv").columns
     assert header == ["probe_id", "ping", "dns", "traceroute", "num_targets", "targets_list",
                       "num_origins", "origins_list"]
