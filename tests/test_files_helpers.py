@@ -90,3 +90,13 @@ def test_attribute_selection_and_filters(spark, sf_tiny, scratch):
     write_loss_report(report, f"{scratch}/tsv", "tsv", decimals=True)
     back = spark.read.option("sep", "\t").csv(f"{scratch}/tsv")
     assert back.count() == report.count() and len(back.columns) == 5
+
+
+def test_key_list_sorts_by_code_point(spark):
+    from probestats.functions.keys import key_list, pair_key
+    # Made-up keys mixing case, accents and a character outside the basic plane.
+    df = spark.createDataFrame([({"é": 1, "Z": 2, "a": 3, "\U0001F600": 4, "": 5},)], "m map<string,bigint>")
+    got = df.select(key_list(F.col("m"))).first()[0]
+    assert got == "".join(k + ";" for k in sorted(["é", "Z", "a", "\U0001F600", ""]))
+    keys = spark.createDataFrame([(None, "t"), (5, None)], "a bigint, b string")
+    assert [r[0] for r in keys.select(pair_key(F.col("a"), F.col("b"))).collect()] == ["None ; t", "5 ; None"]
