@@ -32,20 +32,30 @@ def build_session(master: str = "local[*]", app_name: str = "probestats",
     return builder.getOrCreate()
 
 
+def _machine_local(uri: str) -> bool:
+    """Whether a folder lies on one machine's own disk (no scheme, or ``file:``)."""
+    return uri.startswith("file:") or "://" not in uri
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, keep streaming progress or stage intermediate
     tables write below this folder, which must be visible to every executor.
+    A session that names none gets a folder below ``spark.sql.warehouse.dir``;
+    on a cluster that is refused when the warehouse is a machine-local path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    master = spark.sparkContext.master
+    one_machine = master == "local" or master.startswith("local[")
+    if not one_machine and _machine_local(warehouse):
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running this job")
-    return root.rstrip("/")
+            "spark.checkpoint.dir is not set and the warehouse is a local folder; point the setting at a "
+            "shared folder (for example an HDFS or object-store path) before running this job")
+    return f"{warehouse.rstrip('/')}/_intermediate"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
