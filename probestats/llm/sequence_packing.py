@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from probestats.llm import best_fit, tokens
+from probestats.llm import best_fit, tokens, worker
 from probestats.llm.best_fit import Run, plan_best_fit
 from probestats.llm.staging import staged
 from probestats.llm.tokens import BYTE_LEVEL, worker_encoder
 from probestats.operators.partitioning import spread_for_python
 
 # Ship this code to Python workers by value, so executors need no installed copy of this package.
-for _module in (tokens, best_fit, sys.modules[__name__]):
+for _module in (worker, tokens, best_fit, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
 

@@ -24,12 +24,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probestats.llm import tokens
+from probestats.llm import tokens, worker
 from probestats.llm.staging import staged
 from probestats.llm.tokens import WORD_LEVEL, worker_encoder
 from probestats.session import unique_subdir
 
-for _module in (tokens, sys.modules[__name__]):
+for _module in (worker, tokens, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
 # The last byte of every Arrow IPC file. Spark's text writer ends each row with a separator: this byte.

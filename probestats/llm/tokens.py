@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-import sys
 from array import array
-from types import ModuleType
+
+from probestats.llm.worker import kept
 
 # White space as the tokenizers' split patterns see it (the Unicode White_Space property), and letters and
 # punctuation between which every one of their patterns ends a token.
@@ -55,7 +55,4 @@ class TextEncoder:
 
 def worker_encoder(tokenizer_file: str, pieces: str) -> TextEncoder:
     """The encoder of this Python worker, kept for its next tasks so that words stay known."""
-    kept = sys.modules.setdefault("_probestats_encoders", ModuleType("_probestats_encoders"))
-    if (tokenizer_file, pieces) not in kept.__dict__:
-        kept.__dict__[tokenizer_file, pieces] = TextEncoder(tokenizer_file, pieces)
-    return kept.__dict__[tokenizer_file, pieces]
+    return kept((tokenizer_file, pieces), lambda: TextEncoder(tokenizer_file, pieces))
