@@ -6,15 +6,31 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probestats.llm import sequence_packing, simhash
+from probestats.llm import decontamination, line_quality, sequence_packing, simhash, surrogates
 from probestats.llm.staging import staged
 
 
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the length and repetition rules and are mostly content."""
+    model = line_quality.fit_line_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return line_quality.keep_good_documents(docs, model)
+
+
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without a benchmark passage."""
+    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with surrogates in place of personal data; CORPUS_KEY holds the secret of a published corpus."""
+    return surrogates.replace_private_data(docs, os.environ.get("CORPUS_KEY", "corpus")).select(*docs.columns)
+
+
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their sequence and place, ready to be read sequence by sequence."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -22,8 +38,11 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("near-dedup", near_dedup),
-    ("packing", packing),
+    ("quality rules", quality_rules),
+    ("SimHash near-dedup", near_dedup),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("PII", private_data),
+    ("best-fit packing", packing),
 ]
 
 
@@ -31,5 +50,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; each reads what the one before it stored."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, sf_dir)
