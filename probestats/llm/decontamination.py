@@ -31,7 +31,8 @@ def _seeds(rows: DataFrame, words: str, kept: list[str]) -> DataFrame:
         return F.transform(starts, lambda _, i: F.xxhash64(F.lit(number), *[F.get(F.col(words), i + o) for o in MASKS[number]]))
 
     return (rows.withColumn("_seeds", F.concat(*map(seeds_of, range(len(MASKS))))).withColumn("_count", F.greatest(F.size(words) - (_SPAN - 1), F.lit(1)))
-            .select(*kept, "_count", F.posexplode("_seeds").alias("_nth", "seed"))
+            # The outer form: a plain one adds a filter below, which would hash all words again for every seed.
+            .select(*kept, "_count", F.posexplode_outer("_seeds").alias("_nth", "seed"))
             .select(*kept, "seed", (F.col("_nth") % F.col("_count")).alias("at")))
 
 
@@ -63,14 +64,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 12,
     hits = reduce(DataFrame.unionByName, found)
 
     equal = F.transform("_item_words", lambda w, i: F.when(F.get(F.col("_words"), i + F.col("starts_at")) == w, 1).otherwise(0))
-    width = F.least(F.size("_equal"), F.lit(window))
-    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("_equal") - width + 1),
-                                   lambda i: F.aggregate(F.slice("_equal", i, width), F.lit(0), lambda a, b: a + b)))
-    return (hits.withColumn("_equal", equal).where(best * window >= min_equal * width)
-            .groupBy("doc_id", "text_hash", "item_id")
-            .agg(F.max(F.struct(F.aggregate("_equal", F.lit(0), lambda a, b: a + b).alias("equal_words"),
-                                F.size("_equal").alias("item_words"), "starts_at")).alias("_best"))
-            .select("doc_id", "text_hash", "item_id", "_best.*"))
+    width = F.least(F.size("_item_words"), F.lit(window))
+
+    def total(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0), lambda a, b: a + b)
+
+    # An array of one, so that the comparison is made once and not for every window.
+    laid = F.transform(F.array(equal), lambda e: F.struct(
+        total(e).alias("equal_words"), F.size(e).alias("item_words"), F.col("starts_at").alias("starts_at"),
+        F.array_max(F.transform(F.sequence(F.lit(1), F.size(e) - width + 1), lambda i: total(F.slice(e, i, width)))).alias("best")))
+    return (hits.select("doc_id", "text_hash", "item_id", width.alias("_width"), F.get(laid, F.lit(0)).alias("_laid"))
+            .where(F.col("_laid.best") * window >= min_equal * F.col("_width"))
+            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("_laid").alias("_laid"))
+            .select("doc_id", "text_hash", "item_id", "_laid.equal_words", "_laid.item_words", "_laid.starts_at"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
