@@ -72,7 +72,7 @@ def backoff_scores(docs: DataFrame, tokenizer_file: str, order: int = 2, backoff
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        chunk, size, encoder = TaskContext.get().partitionId() << 20, 0, worker_encoder(tokenizer_file, BYTE_LEVEL)
+        chunk, size, encoder = TaskContext.get().partitionId() << 20, 0, worker_encoder(tokenizer_file, BYTE_LEVEL, 300_000)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -84,29 +84,33 @@ def backoff_scores(docs: DataFrame, tokenizer_file: str, order: int = 2, backoff
                     chunk, size = chunk + 1, 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, rows in by_chunk(batches):
-            sums = np.empty(0, np.int64), np.empty(0, np.int64)
-            for start in range(0, len(rows), 2000):
-                part = [gram_keys(np.frombuffer(ids, "<u2"), n) for ids in rows[start:start + 2000] for n in range(1, order + 1)]
-                keys, found = np.unique(np.concatenate(part), return_counts=True)
-                keys, place = np.unique(np.concatenate([sums[0], keys]), return_inverse=True)
-                sums = keys, np.bincount(place, np.concatenate([sums[1], found]), len(keys)).astype(np.int64)
+        """Distinct n-grams of each chunk and their number; about a million tokens are counted at a time."""
+        chunk, waiting, size = None, [], 0
+        sums = np.empty(0, np.int64), np.empty(0, np.int64)
+
+        def summed() -> tuple[np.ndarray, np.ndarray]:
+            keys, found = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+            keys, place = np.unique(np.concatenate([sums[0], keys]), return_inverse=True)
+            return keys, np.bincount(place, np.concatenate([sums[1], found]), len(keys)).astype(np.int64)
+
+        def rows() -> Iterator[pa.RecordBatch]:
             for start in range(0, len(sums[0]), 100_000):
                 keys, found = (x[start:start + 100_000] for x in sums)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), chunk)), pa.array(keys), pa.array(found)],
                                                  names=["chunk", "gram", "n"])
 
-    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
-        last, rows = None, []
         for batch in batches:
-            for chunk, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if chunk != last and rows:
-                    yield last, rows
-                    rows = []
-                last = chunk
-                rows.append(ids)
-        if rows:
-            yield last, rows
+            for of_row, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if of_row != chunk or size >= 1_000_000:
+                    sums, waiting, size = summed(), [], 0
+                    if of_row != chunk:
+                        yield from rows()
+                        chunk, sums = of_row, (np.empty(0, np.int64), np.empty(0, np.int64))
+                tokens_of_row = np.frombuffer(ids.as_buffer(), "<u2")
+                waiting += [gram_keys(tokens_of_row, n) for n in range(1, order + 1)]
+                size += len(tokens_of_row)
+        sums = summed()
+        yield from rows()
 
     def score(own: pa.Table, known: pa.Table) -> pa.Table:
         grams, place = np.unique(known["gram"].to_numpy(), return_index=True)

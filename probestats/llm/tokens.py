@@ -53,6 +53,6 @@ class TextEncoder:
         return b"".join([known.get(p) or found.get(p, b"") for p in pieces])
 
 
-def worker_encoder(tokenizer_file: str, pieces: str) -> TextEncoder:
+def worker_encoder(tokenizer_file: str, pieces: str, cache_size: int = 800_000) -> TextEncoder:
     """The encoder of this Python worker, kept for its next tasks so that words stay known."""
-    return kept((tokenizer_file, pieces), lambda: TextEncoder(tokenizer_file, pieces))
+    return kept((tokenizer_file, pieces, cache_size), lambda: TextEncoder(tokenizer_file, pieces, cache_size))
