@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dot-separated decimal groups of one to three digits.
-DOTTED_QUAD = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+DOTTED_QUAD = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 # Four dot-separated groups of decimal digits of any length.
-FOUR_DIGIT_GROUPS = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+FOUR_DIGIT_GROUPS = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
 def ipv4_to_number(addr: Column) -> Column:
@@ -46,7 +46,7 @@ def stack_class(ipv4_count: Column, ipv6_count: Column) -> Column:
 
 
 # IPv6 text: hexadecimal groups and colons, optionally ending in a dotted IPv4 part.
-IPV6_TEXT = r"^(?=.*:)[0-9A-Fa-f:]+(:[0-9]{1,3}(\.[0-9]{1,3}){3})?$"
+IPV6_TEXT = r"^(?=.*:)[0-9A-Fa-f:]+(:[0-9]{1,3}(\.[0-9]{1,3}){3})?\z"
 
 
 def ip_class(addr: Column, method: str = "length") -> Column:

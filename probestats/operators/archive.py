@@ -174,49 +174,14 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_
         return spark.createDataFrame([], schema)
 
 
-# Largest number of distinct partition values read by folder name; beyond it the whole table is read.
-MAX_PRUNE_VALUES = 10_000
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+def in_day_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``stored`` rows whose ``day`` lies between the first and last of ``rows``, or is NULL like one of them.
 
-
-def touched_values(rows: DataFrame, column: str) -> list | None:
-    """Distinct values of ``column`` in ``rows`` (a small bounded list, such as the days of a load), or
-    None when there are more than ``MAX_PRUNE_VALUES``."""
-    values = [r[0] for r in rows.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
-    return None if len(values) > MAX_PRUNE_VALUES else values
-
-
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list | None,
-                    above: str = "") -> DataFrame:
-    """Rows of a partitioned table whose ``column`` folder is one of ``values``.
-
-    Only the matching folders are listed (a glob below ``path``, with
-    ``above`` matching any partition levels above ``column``), so the cost
-    follows the data being loaded rather than the size of the table.
-    ``values`` None reads the whole table.
+    The range is two dates, whatever the size of the load, and prunes the archive's day folders.
     """
-    if values is None:
-        return read_archive(spark, path, schema)
-    if not values:
-        return spark.createDataFrame([], schema)
-    names = sorted({NULL_PARTITION if v is None else str(v) for v in values})
-    pattern = f"{path.rstrip('/')}/{above}{column}={{{','.join(names)}}}"
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(pattern)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _prune(existing: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Restrict ``existing`` to rows whose ``column`` value occurs in ``rows`` (partition pruning)."""
-    values = touched_values(rows, column)
-    if values is None:
-        return existing
-    known = [v for v in values if v is not None]
-    cond = F.col(column).isin(known) if known else F.lit(False)
-    if len(known) < len(values):
-        cond = cond | F.col(column).isNull()
-    return existing.where(cond)
+    first, last, undated = rows.agg(F.min("day"), F.max("day"), F.coalesce(F.bool_or(F.col("day").isNull()), F.lit(False))).first()
+    dated = F.col("day").between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
+    return stored.where(dated | F.col("day").isNull() if undated else dated)
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
@@ -225,18 +190,16 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
 
     Rerunning after a failure, even one that stopped after part of a day was
     committed, adds only what is missing: the check is per row key, not per
-    day. Keys are compared NULL-safely. For a partitioned table only the
-    folders of the first partition column that the new rows touch are
-    listed and read (anti joins get no dynamic partition pruning, so the
-    pruning is explicit).
+    day. Keys are compared NULL-safely. Of a table partitioned by day only
+    the folders in the new rows' day range are read (anti joins get no
+    dynamic partition pruning, so the pruning is explicit).
     """
-    # The new rows are used twice (touched folders, then the write); keep them for this call only.
+    # The new rows are used twice (day range, then the write); keep them for this call only.
     rows = rows.persist()
     try:
+        existing = read_archive(spark, path, schema)
         if partition_by:
-            existing = read_partitions(spark, path, schema, partition_by[0], touched_values(rows, partition_by[0]))
-        else:
-            existing = read_archive(spark, path, schema)
+            existing = in_day_range(existing, rows)
         existing = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
         cond = [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in keys]
         todo = rows.join(existing, cond, "left_anti")
@@ -260,12 +223,11 @@ def ingest(spark: SparkSession, lines: DataFrame, stored: DataFrame, archive_pat
     append_new(spark, quarantined_lines(lines), quarantine_path, ["file_name", "line_no"], QUARANTINE_SCHEMA)
 
 
-def stored_partitions(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
-    """(day, msm_id) partitions present in a results archive, optionally only for ``days``."""
+def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """(day, msm_id) partitions present in a results archive."""
     schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
                            T.StructField("day", T.DateType()), T.StructField("msm_id", T.LongType())])
-    existing = read_partitions(spark, root, schema, "day", days, above="year=*/month=*/")
-    return existing.select("day", "msm_id").distinct()
+    return read_archive(spark, root, schema).select("day", "msm_id").distinct()
 
 
 def write_archive(spark: SparkSession, results: DataFrame, root: str) -> None:
@@ -273,10 +235,13 @@ def write_archive(spark: SparkSession, results: DataFrame, root: str) -> None:
 
     A measurement-day is written in one job with all its rows, so it appears
     whole when the write commits; a measurement-day already present is
-    skipped, which makes re-running a load a no-op.
+    skipped, which makes re-running a load a no-op. Results without a time
+    or measurement count as a day or measurement of their own.
     """
     day = utc_date(F.col("timestamp"))
     rows = (results.withColumn("day", day).withColumn("year", F.year(day)).withColumn("month", F.month(day)))
-    todo = rows.join(stored_partitions(spark, root, touched_values(rows, "day")), ["day", "msm_id"], "left_anti")
+    stored = in_day_range(stored_partitions(spark, root), rows)
+    known = rows["day"].eqNullSafe(stored["day"]) & rows["msm_id"].eqNullSafe(stored["msm_id"])
+    todo = rows.join(stored, known, "left_anti")
     folders = ["year", "month", "day", "msm_id"]
     todo.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(root)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probestats.functions.loss import loss_measures
-from probestats.operators.joins import bounded_broadcast
 
 PEAK_HOURS = (19, 20, 21, 22)
 
@@ -16,10 +15,17 @@ def normalized_isp(isp: Column) -> Column:
     return F.lower(F.regexp_replace(isp, r"^\s+|\s+$", ""))
 
 
+def utc_hour(rows: DataFrame, column: str) -> Column:
+    """Start of the UTC hour; a time stored without a zone is UTC, whatever the session's zone."""
+    if rows.schema[column].dataType.typeName() == "timestamp_ntz":
+        return F.timestamp_seconds(F.unix_date(F.to_date(column)).cast("long") * 86400 + F.hour(column) * 3600)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(column) / 3600) * 3600)
+
+
 def hourly_loss(udp: DataFrame) -> DataFrame:
     """Loss per unit and UTC hour, pooled over targets, from rows with both counters."""
     rows = udp.where(F.col("successes").isNotNull() & F.col("failures").isNotNull())
-    grouped = rows.groupBy("unit_id", F.date_trunc("hour", F.col("dtime")).alias("hour")).agg(
+    grouped = rows.groupBy("unit_id", utc_hour(rows, "dtime").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("successes") + F.col("failures")).alias("_s"),
         F.sum("successes").alias("_r"))
@@ -28,7 +34,7 @@ def hourly_loss(udp: DataFrame) -> DataFrame:
 
 def attach_unit_info(hourly: DataFrame, units: DataFrame) -> DataFrame:
     """Inner join of unit-hours with the unit's ISP, technology and region, copied as stored."""
-    info = bounded_broadcast(units.select("unit_id", "isp", "technology", "region"))
+    info = units.select("unit_id", "isp", "technology", "region")
     return hourly.join(info, "unit_id").select(
         "unit_id", "hour", "isp", "technology", "region",
         "packets_sent", "packets_received", "packets_lost", "loss_rate")
@@ -39,7 +45,7 @@ def loss_by_isp(joined: DataFrame, hours: tuple[int, ...] | None = None) -> Data
 
     ``hours`` restricts the summary to those UTC hours of the day.
     """
-    rows = joined if hours is None else joined.where(F.hour("hour").isin(*hours))
+    rows = joined if hours is None else joined.where(F.pmod(F.floor(F.unix_seconds("hour") / 3600), F.lit(24)).isin(*hours))
     grouped = rows.groupBy(normalized_isp(F.col("isp")).alias("isp")).agg(
         F.count(F.lit(1)).alias("unit_hours"),
         F.count_if(F.col("packets_lost") > 0).alias("lossy_unit_hours"),

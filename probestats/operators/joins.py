@@ -12,11 +12,11 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    A larger side is returned
     unchanged, so the planner falls back to a shuffled join (and adaptive
     execution may still broadcast it if its runtime size turns out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -34,7 +34,7 @@ def attach_summary(results: DataFrame, measurements: DataFrame, id_col: str = "m
     """Left lookup of each result's summary: adds ``summary_type``, ``summary_target``
     and ``has_summary``. Result rows are never dropped or repeated, because a
     measurement id occurs at most once in the summary table (its key)."""
-    lookup = bounded_broadcast(summaries(measurements))
+    lookup = summaries(measurements)
     joined = results.join(lookup, results[id_col] == lookup["_summary_msm_id"], "left")
     return (joined
             .withColumn("has_summary", F.col("_summary_msm_id").isNotNull())

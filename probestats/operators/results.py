@@ -109,7 +109,7 @@ def file_catalog(results: DataFrame, measurements: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
-    lookup = bounded_broadcast(measurements.select("msm_id", F.col("type.name").alias("_summary_type")))
+    lookup = measurements.select("msm_id", F.col("type.name").alias("_summary_type"))
     return (files.join(lookup, "msm_id", "left")
             .select("file_name", "rows", "msm_id", "msm_ids",
                     F.coalesce("_summary_type", "_row_type").alias("type"),

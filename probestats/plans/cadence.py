@@ -182,7 +182,7 @@ def probe_daily_availability(spark: SparkSession, root: str) -> DataFrame:
 
     Distinct seconds count once (repeated rows collapse); the expected number
     is whole intervals per day (86,400 div step, the largest step seen that
-    day); availability is capped at 1.
+    day); availability is capped at 1, and NULL for an interval longer than a day.
     """
     pings = read_table(spark, root, "ping_results").select("prb_id", "msm_id", "timestamp", "step")
     rows = pings.where(F.col("prb_id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("step") > 0))
@@ -191,7 +191,7 @@ def probe_daily_availability(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("results"), F.max("step").alias("step"))
     expected = F.floor(F.lit(86400) / F.col("step")).cast("bigint")
     return daily.select("prb_id", "msm_id", "day", "results", "step", expected.alias("expected"),
-                        F.least(F.lit(1.0), F.col("results") / expected).alias("availability"))
+                        F.when(expected > 0, F.least(F.lit(1.0), F.try_divide("results", expected))).alias("availability"))
 
 
 PROBE_DAILY_AVAILABILITY_SQL = """
@@ -200,6 +200,6 @@ WITH s AS (SELECT prb_id, msm_id, timestamp, MAX(step) AS step FROM ping_results
 d AS (SELECT prb_id, msm_id, CAST(make_timestamp(timestamp * 1000000) AS DATE) AS day,
              CAST(COUNT(*) AS BIGINT) AS results, MAX(step) AS step FROM s GROUP BY ALL)
 SELECT prb_id, msm_id, day, results, step, CAST(86400 // step AS BIGINT) AS expected,
-       LEAST(1.0, results / CAST(86400 // step AS DOUBLE)) AS availability
+       CASE WHEN step <= 86400 THEN LEAST(1.0, results / CAST(86400 // step AS DOUBLE)) END AS availability
 FROM d
 """

@@ -39,6 +39,7 @@ def streaming_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     query = jobs.start_archive_ingest(spark, table_glob(root, "result_lines"), stored, f"{base}/archive",
                                       f"{base}/quarantine", f"{base}/checkpoint")
     query.awaitTermination()
+    stored.unpersist()  # the stream kept it for its batches
     return archive_ops.read_archive(spark, f"{base}/archive").select(*archive_ops.ARCHIVE_COLUMNS)
 
 

@@ -22,8 +22,14 @@ def _trim(c: Column) -> Column:
 
 
 def _is_object(text: Column) -> Column:
-    """``text`` (already trimmed) is one complete JSON object."""
-    return F.coalesce(text.startswith("{") & text.endswith("}") & F.json_object_keys(text).isNotNull(), F.lit(False))
+    """``text`` (already trimmed) is one complete JSON object and nothing else; a key may occur twice.
+
+    Spark's JSON functions ignore what follows the first value. As the only element of an array and the only
+    field of an object at once, the text can't end either early.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    fields = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(text.startswith("{") & text.endswith("}") & (F.size(elements) == 1) & (F.size(fields) == 1), F.lit(False))
 
 
 def _unwrap(text: Column) -> Column:
@@ -37,17 +43,20 @@ def parse_lines(lines: DataFrame, schema: T.StructType = LINE_FIELDS) -> DataFra
     Each unwrapping level is its own column, computed once: a line is
     parsed as an object, else decoded as a JSON string and tried again, at
     most ``MAX_PARSES`` times in all. Fields of the wrong kind (a string
-    where an integer belongs) come out NULL without discarding the rest of
-    the record.
+    where an integer belongs, a number or object where text belongs) come out
+    NULL without discarding the rest of the record.
     """
     levels = [f"_t{i}" for i in range(MAX_PARSES)]
     x = lines.withColumn(levels[0], _trim(F.col("line")))
     for prev, cur in zip(levels, levels[1:]):
         x = x.withColumn(cur, F.when(~_is_object(F.col(prev)), _unwrap(F.col(prev))))
     obj = F.coalesce(*[F.when(_is_object(F.col(t)), F.col(t)) for t in levels])
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    kinds = T.StructType([T.StructField(name, T.VariantType()) for name in texts])
     return (x.withColumn("_object", obj)
              .withColumn("_blank", F.coalesce(F.col(levels[0]) == "", F.lit(True)))
              .withColumn("_fields", F.from_json(F.col("_object"), schema))
+             .withColumn("_kinds", F.from_json(F.col("_object"), kinds))
              .drop(*levels))
 
 
@@ -59,8 +68,13 @@ def result_rows(parsed: DataFrame, carry: tuple[str, ...] = (), schema: T.Struct
     a filter, which the optimizer would rewrite in terms of the whole
     unwrapping chain, it reads the object column computed once per line.
     """
-    fields = [F.col(f"_fields.`{f.name}`").alias("origin" if rename_origin and f.name == "from" else f.name)
-              for f in schema.fields]
+    def value(field: T.StructField) -> Column:
+        found = F.col(f"_fields.`{field.name}`")
+        if isinstance(field.dataType, T.StringType):  # from_json would turn a number or object into its text
+            return F.when(F.schema_of_variant(F.col(f"_kinds.`{field.name}`")) == "STRING", found)
+        return found
+
+    fields = [value(f).alias("origin" if rename_origin and f.name == "from" else f.name) for f in schema.fields]
     one = F.when(F.col("_object").isNotNull(), F.array(F.struct(*fields)))
     return parsed.select("file_name", "line_no", *carry, F.inline(one))
 

@@ -43,7 +43,8 @@ def start_origin_loss(spark: SparkSession, source: str, table_path: str, checkpo
 
 def current_origin_loss(spark: SparkSession, table_path: str) -> DataFrame:
     """The origin loss report as of the last completed micro-batch."""
-    cur = read_current(spark, table_path, ["origin"], ["sent_total", "received_total"])
+    cur = read_current(spark, table_path, ["origin"], ["sent_total", "received_total"],
+                       "origin string, sent_total bigint, received_total bigint")
     return cur.select("origin", *loss_measures(F.col("sent_total"), F.col("received_total")))
 
 
@@ -69,7 +70,8 @@ def start_hourly_failures(spark: SparkSession, source: str, table_path: str, che
 
 
 def current_hourly_failures(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, ["hour"], ["pings", "classified", "failures"])
+    return read_current(spark, table_path, ["hour"], ["pings", "classified", "failures"],
+                        "hour timestamp, pings bigint, classified bigint, failures bigint")
 
 
 def start_archive_ingest(spark: SparkSession, source: str, stored: DataFrame, archive_path: str,

@@ -45,13 +45,21 @@ def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
         return None
 
 
-def read_current(spark: SparkSession, table_path: str, keys: list[str], values: list[str]) -> DataFrame:
+def read_current(spark: SparkSession, table_path: str, keys: list[str], values: list[str],
+                 schema: str | None = None) -> DataFrame:
     """The newest version of every key (NULL keys included).
 
+    With a ``schema`` for keys and values, a table that no batch has written yet is an empty one.
+
     When a snapshot exists, only the snapshot and the batches written after
     it are read (the batch filter prunes older partitions).
     """
-    versions = spark.read.parquet(table_path).select(*keys, *values, "batch_id")
+    try:
+        versions = spark.read.parquet(table_path).select(*keys, *values, "batch_id")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     upto = _latest_snapshot(spark, table_path)
     if upto is not None:
         snapshot = (spark.read.parquet(_snapshots(table_path)).where(F.col("upto") == upto)

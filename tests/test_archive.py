@@ -52,6 +52,18 @@ def test_line_parsing_edge_cases(spark):
     assert bad == [5, 8, 9]
 
 
+def test_only_whole_objects_are_results(spark):
+    # Made-up lines that are not one JSON object, then objects with odd but legal content.
+    bad = ['{"msm_id":1}{"msm_id":2}', '{"msm_id":1},{"msm_id":2}', '{"msm_id":10} trailing }', "{'msm_id': 3}",
+           '{"msm_id":1}] [{"a":2}', '{"msm_id":1}} {"b":{}', '{"msm_id":1},"b":{"c":2}']
+    good = ['{"msm_id":1,"msm_id":2,"type":"ping"}', '{"msm_id":3,"type":5,"from":{"a":1}}', '{}']
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(bad + good)], "file_name string, line_no bigint, line string")
+    parsed = parse_lines(df)
+    assert sorted(r.line for r in unreadable_lines(parsed).collect()) == sorted(bad)
+    rows = sorted(result_rows(parsed).collect(), key=lambda r: r.line_no)
+    assert [(r.msm_id, r.type, r.origin) for r in rows] == [(2, "ping", None), (3, None, None), (None, None, None)]
+
+
 def test_day_windows_and_plan_edges(spark):
     # Made-up requests: open stop, inverted range, missing start, and an auto range of one day.
     reqs = spark.createDataFrame(
@@ -127,6 +139,13 @@ def test_results_archive_skips_stored_days(spark, sf_tiny, scratch):
     assert stored == pings.select(F.floor(F.col("timestamp") / 86400), "msm_id").distinct().count()
 
 
+def test_undated_results_are_archived_once(spark, scratch):
+    rows = spark.createDataFrame([(1, None, 5.0), (None, None, 6.0), (1, 1741000000, 7.0)], "msm_id bigint, timestamp bigint, avg double")
+    for _ in range(3):
+        ops.write_archive(spark, rows, f"{scratch}/undated")
+        assert spark.read.parquet(f"{scratch}/undated").count() == 3
+
+
 def test_existing_archive_is_pruned_to_touched_days(spark, scratch):
     import contextlib
     import io
@@ -137,7 +156,7 @@ def test_existing_archive_is_pruned_to_touched_days(spark, scratch):
     table = spark.read.schema("k string, day date").parquet(f"{scratch}/t")
     rows = spark.createDataFrame([("2025-03-02", "x"), (None, "y")], "day string, k string").withColumn(
         "day", F.col("day").cast("date"))
-    pruned = ops._prune(table, rows, "day")
+    pruned = ops.in_day_range(table, rows)
     assert sorted(r.k for r in pruned.collect()) == ["a"]
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):

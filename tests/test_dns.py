@@ -150,3 +150,13 @@ def test_decoder_never_raises_on_random_bytes(raw):
 def test_decoder_never_raises_on_random_text(text):
     out = decode_base64_message(text)
     assert out is not None and "decode_error" in out
+
+
+def test_record_data_ends_within_the_record():
+    # Made-up answer: an NS record of length 0 followed by another record's name.
+    header = bytes([0, 1, 0x80, 0, 0, 0, 0, 2, 0, 0, 0, 0])
+    record = bytes([0, 0, 2, 0, 1, 0, 0, 0, 60, 0])
+    message = decode_message(header + record + bytes([0]) + b"\x01a\x00" + record[1:] + b"\x03\x01b\x00")
+    assert message["decode_error"] == "truncated" and message["records"] == []
+    whole = decode_message(header[:7] + b"\x01" + header[8:] + record + b"\x03\x01b\x00")
+    assert whole["decode_error"] is None and whole["records"][0]["data"] == "b"

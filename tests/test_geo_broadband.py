@@ -67,3 +67,17 @@ def test_multihoming_matches_pair_enumeration(spark, odd_dir):
     for region, (pairs, both) in want.items():
         assert (got[region].pair_hours, got[region].pair_hours_both_lossy) == (pairs, both)
     assert all(got[r].pair_hours == 0 for r in got if r not in want)
+
+
+def test_broadband_hours_are_utc_in_any_session_zone(spark, odd_dir):
+    def rows():
+        hourly = broadband.hourly_loss(spark, odd_dir).selectExpr("unit_id", "unix_seconds(hour)", "records", "packets_lost")
+        return sorted(map(tuple, hourly.collect()), key=str), sorted(map(tuple, broadband.hourly_loss_by_isp_peak(spark, odd_dir).collect()), key=str)
+
+    utc = rows()
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert rows() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
