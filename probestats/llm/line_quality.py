@@ -102,8 +102,8 @@ def decode(model: LineModel, features: np.ndarray) -> np.ndarray:
     return np.array(labels[::-1])
 
 
-def _train(chains: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int) -> LineModel:
-    """Maximise the labels' conditional likelihood by gradient ascent; ``chains`` is (chain, line, feature)."""
+def _train(chains: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int, start: LineModel) -> LineModel:
+    """Maximise the labels' conditional likelihood by gradient ascent from ``start``; ``chains`` is (chain, line, feature)."""
     def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
         top = x.max(axis=axis, keepdims=True)
         return (top + np.log(np.exp(x - top).sum(axis=axis, keepdims=True))).squeeze(axis)
@@ -112,7 +112,7 @@ def _train(chains: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int)
     gold = np.eye(2)[labels] * mask[..., None]
     both = mask[:, 1:] & mask[:, :-1]
     gold_pairs = np.einsum("nta,ntb->ab", gold[:, :-1] * both[..., None], gold[:, 1:])
-    weights, moments = np.zeros(2 * width + 4), np.zeros((2, 2 * width + 4))
+    weights, moments = np.concatenate([start.emission.ravel(), start.transition.ravel()]), np.zeros((2, 2 * width + 4))
     for step in range(1, steps + 1):
         emission, transition = weights[:2 * width].reshape(width, 2), weights[2 * width:].reshape(2, 2)
         scores = chains @ emission
@@ -133,7 +133,7 @@ def _train(chains: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int)
     return LineModel(weights[:2 * width].reshape(width, 2), weights[2 * width:].reshape(2, 2))
 
 
-def fit_lines(documents: list[tuple[bool, np.ndarray]], chain_lines: int = 64, rounds: int = 3, steps: int = 120) -> LineModel:
+def fit_lines(documents: list[tuple[bool, np.ndarray]], chain_lines: int = 16, rounds: int = 3, steps: int = 80) -> LineModel:
     """Fit the CRF to ``(is good, line features)`` documents.
 
     Only whole documents have labels. Lines of good ones are content. Lines of
@@ -141,15 +141,16 @@ def fit_lines(documents: list[tuple[bool, np.ndarray]], chain_lines: int = 64, r
     round, so ordinary lines inside bad documents become content.
     """
     chains = [(good, x[i:i + chain_lines]) for good, x in documents for i in range(0, len(x), chain_lines)]
+    model = LineModel(np.zeros((len(FEATURES), 2)), np.zeros((2, 2)))
     if not {good for good, _ in chains} == {True, False}:
-        return LineModel(np.zeros((len(FEATURES), 2)), np.zeros((2, 2)))
+        return model
     features = np.zeros((len(chains), chain_lines, len(FEATURES)))
     mask = np.zeros((len(chains), chain_lines), bool)
     labels = np.zeros((len(chains), chain_lines), np.int64)
     for i, (good, x) in enumerate(chains):
         features[i, :len(x)], mask[i, :len(x)], labels[i] = x, True, not good
     for left in reversed(range(rounds)):
-        model = _train(features, mask, labels, steps)
+        model = _train(features, mask, labels, steps, model)
         for i, (good, x) in enumerate(chains if left else []):
             if not good:
                 labels[i, :len(x)] = decode(model, x)
