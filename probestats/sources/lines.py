@@ -15,6 +15,8 @@ from probestats.sources.schemas import LINE_FIELDS
 
 # Total JSON parses tried on one line: the line itself and up to two unwrappings.
 MAX_PARSES = 3
+# Nested fields that a schema may ask for as their JSON text.
+NESTED_FIELDS = ("result", "resultset", "error")
 
 
 def _trim(c: Column) -> Column:
@@ -70,7 +72,7 @@ def result_rows(parsed: DataFrame, carry: tuple[str, ...] = (), schema: T.Struct
     """
     def value(field: T.StructField) -> Column:
         found = F.col(f"_fields.`{field.name}`")
-        if isinstance(field.dataType, T.StringType):  # from_json would turn a number or object into its text
+        if isinstance(field.dataType, T.StringType) and field.name not in NESTED_FIELDS:  # from_json would turn a number or object into its text
             return F.when(F.schema_of_variant(F.col(f"_kinds.`{field.name}`")) == "STRING", found)
         return found
 
