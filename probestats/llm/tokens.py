@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 
@@ -54,5 +55,9 @@ class TextEncoder:
 
 
 def worker_encoder(tokenizer_file: str, pieces: str, cache_size: int = 800_000) -> TextEncoder:
-    """The encoder of this Python worker, kept for its next tasks so that words stay known."""
+    """The encoder of this Python worker, kept for its next tasks so that words stay known.
+
+    A task has one core, so the tokenizer starts no threads of its own unless the environment asks for them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return kept((tokenizer_file, pieces, cache_size), lambda: TextEncoder(tokenizer_file, pieces, cache_size))
