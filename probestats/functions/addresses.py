@@ -1,5 +1,7 @@
 """Origin address helpers: IPv4 parsing, /16 prefixes and length classes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,46 @@ def ipv4_to_number(addr: Column) -> Column:
     return F.when(valid, number)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _ipv6_digits(addr: Column) -> Column:
+    """The 32 hexadecimal digits of an IPv6 address, NULL for malformed text."""
+    def as_groups(tail: Column) -> Column:  # the last 32 bits may be written as IPv4
+        pair = F.concat(F.hex(F.shiftright(tail, 16)), F.lit(":"), F.hex(tail.bitwiseAND(65535)))
+        return F.when(tail.isNotNull(), F.concat(F.regexp_replace(addr, r"[0-9.]+\z", ""), pair)).otherwise(addr)
+
+    def groups(side: Column) -> Column:
+        return F.when(side == "", F.array().cast("array<string>")).otherwise(F.split(side, ":"))
+
+    def filled(sides: Column) -> Column:  # one side without "::", else two with zeros between them
+        missing = 8 - F.size(F.flatten(sides))
+        zeros = F.array_repeat(F.lit("0"), missing)
+        return (F.when((F.size(sides) == 1) & (missing == 0), sides[0])
+                .when((F.size(sides) == 2) & (missing > 0), F.concat(F.get(sides, 0), zeros, F.get(sides, 1))))
+
+    def digits(whole: Column) -> Column:
+        return F.when(F.forall(whole, lambda g: g.rlike(r"^[0-9A-Fa-f]{1,4}\z")),
+                      F.array_join(F.transform(whole, lambda g: F.lpad(g, 4, "0")), ""))
+
+    text = _with(ipv4_to_number(F.regexp_extract(addr, r":([0-9.]+)\z", 1)), as_groups)
+    return _with(_with(F.transform(F.split(text, "::"), groups), filled), digits)
+
+
+def address_bits(addr: Column) -> Column:
+    """``4`` or ``6`` followed by the address's 32 or 128 bits; NULL for malformed text.
+
+    Spellings of one address (case, leading zeros, ``::``) give the same text.
+    """
+    def bits(digits: Column) -> Column:
+        halves = [F.lpad(F.conv(F.substring(digits, start, 16), 16, 2), 64, "0") for start in (1, 17)]
+        return F.concat(F.lit("6"), *halves)
+
+    return F.coalesce(F.concat(F.lit("4"), F.lpad(F.bin(ipv4_to_number(addr)), 32, "0")), _with(_ipv6_digits(addr), bits))
+
+
 def prefix16(addr: Column) -> Column:
     """First two groups of a dotted address, as written (``10.7``)."""
     return F.substring_index(addr, ".", 2)

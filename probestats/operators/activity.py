@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from probestats.functions.addresses import ip_class, stack_class
 from probestats.functions.keys import key_list
 from probestats.operators.joins import attach_summary
+from probestats.operators.results import attribute
 
 RESULT_TYPES = ("ping", "dns", "traceroute")
 
@@ -32,6 +33,20 @@ def profile_rows(results: DataFrame, measurements: DataFrame) -> DataFrame:
             .where(F.col("ptype").isin(*RESULT_TYPES)))
 
 
+def attribute_rows(results: DataFrame, measurements: DataFrame, names: list[str]) -> DataFrame:
+    """Rows ready for profiling by any result attributes; types and origins as in :func:`profile_rows`."""
+    return (attach_summary(results, measurements)
+            .select(*map(attribute, names), F.coalesce("summary_type", "type").alias("ptype"),
+                    F.coalesce(F.col("from"), F.lit("")).alias("origin"))
+            .where(F.col("ptype").isin(*RESULT_TYPES)))
+
+
+def type_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Results by type and the number of distinct origins per key; origins are counted, never collected."""
+    per_origin = rows.groupBy(*keys, "origin").agg(*[F.count_if(F.col("ptype") == t).alias(t) for t in RESULT_TYPES])
+    return per_origin.groupBy(*keys).agg(*[F.sum(t).alias(t) for t in RESULT_TYPES], F.count(F.lit(1)).alias("num_origins"))
+
+
 def _type_count(t: str) -> Column:
     return F.sum(F.when(F.col("kind") == "o", F.col(f"n_{t}"))).cast("bigint")
 

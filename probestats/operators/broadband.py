@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probestats.functions.loss import loss_measures
@@ -53,6 +53,34 @@ def loss_by_isp(joined: DataFrame, hours: tuple[int, ...] | None = None) -> Data
     return grouped.select("isp", "unit_hours", "lossy_unit_hours", *loss_measures(F.col("_s"), F.col("_r")))
 
 
+def isp_reliability(joined: DataFrame, failed_at: float = 0.1) -> DataFrame:
+    """Availability and outages per normalized ISP name, from unit-hours with a loss rate.
+
+    An hour fails from a loss rate of ``failed_at`` on. An outage is a run of
+    failed hours of one unit without a gap, also across midnight.
+    """
+    hour = F.unix_seconds("hour") / 3600
+    rows = joined.where(F.col("loss_rate").isNotNull()).select(
+        "unit_id", normalized_isp(F.col("isp")).alias("isp"), hour.cast("long").alias("_hour"),
+        (F.col("loss_rate") >= failed_at).alias("_failed"))
+    # Hours of one run rise as fast as their rank, so the difference stays the same within a run.
+    rank = F.row_number().over(Window.partitionBy("unit_id", "_failed").orderBy("_hour"))
+    runs = (rows.withColumn("_run", F.when(F.col("_failed"), F.col("_hour") - rank))
+            .groupBy("isp", "unit_id", "_failed", "_run").agg(F.count(F.lit(1)).alias("_n")))
+    failed = F.when(F.col("_failed"), F.col("_n"))
+    grouped = runs.groupBy("isp").agg(
+        F.count_distinct("unit_id").alias("units"), F.sum("_n").alias("observed_hours"),
+        F.coalesce(F.sum(failed), F.lit(0)).alias("failed_hours"), F.count_if("_failed").alias("outages"),
+        F.max(failed).alias("longest_outage_hours"))
+    outages = F.when(F.col("outages") > 0, F.col("outages"))
+    return grouped.select(
+        "isp", "units", "observed_hours", "failed_hours", "outages",
+        (1 - F.col("failed_hours") / F.col("observed_hours")).alias("availability"),
+        (F.col("failed_hours") / outages).alias("mean_outage_hours"),
+        ((F.col("observed_hours") - F.col("failed_hours")) / outages).alias("mean_hours_between_outages"),
+        "longest_outage_hours")
+
+
 def multihoming_estimate(joined: DataFrame) -> DataFrame:
     """How often a subscriber with two providers in one region would still see loss.
 

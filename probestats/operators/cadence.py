@@ -29,13 +29,10 @@ def previous_row(df: DataFrame, keys: list[str], order_cols: list[str], carry: l
     payload = F.struct(*[F.col(c) for c in order_cols + carry])
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
     x = (x.withColumn("_prev", F.lag(payload).over(w_in))
-          .withColumn("_last", F.lead(F.lit(1)).over(w_in).isNull())
-          .withColumn("_first", F.col("_prev").isNull()))
-    inner = x.where(~F.col("_first"))
-    edges = x.where(F.col("_first") | F.col("_last"))
-    w_edge = Window.partitionBy(*keys).orderBy("_bucket", *order_cols)
-    firsts = edges.withColumn("_prev", F.lag(payload).over(w_edge)).where(F.col("_first"))
-    return inner.unionByName(firsts).drop("_bucket", "_last", "_first")
+          .withColumn("_edge", F.col("_prev").isNull() | F.lead(F.lit(1)).over(w_in).isNull()))
+    # First and last rows of the days share one group per series; all others stay in groups of one day.
+    w_edge = Window.partitionBy(*keys, "_edge", F.when(~F.col("_edge"), F.col("_bucket"))).orderBy("_bucket", *order_cols)
+    return x.withColumn("_prev", F.coalesce("_prev", F.lag(payload).over(w_edge))).drop("_bucket", "_edge")
 
 
 def per_second_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,13 +49,11 @@ def series_gaps(rows: DataFrame, keys: list[str]) -> DataFrame:
     ``n`` results in one second add ``n - 1`` zero gaps (one row of that
     weight); each later distinct second adds one gap of weight 1.
     """
-    counts = per_second_counts(rows, keys)
-    zeros = counts.where(F.col("_n") > 1).select(*keys, F.lit(0).cast("bigint").alias("gap"),
-                                                 (F.col("_n") - 1).alias("weight"))
-    linked = previous_row(counts, keys, ["timestamp"], [])
-    steps = linked.where(F.col("_prev").isNotNull()).select(
-        *keys, (F.col("timestamp") - F.col("_prev.timestamp")).alias("gap"), F.lit(1).cast("bigint").alias("weight"))
-    return zeros.unionByName(steps)
+    linked = previous_row(per_second_counts(rows, keys), keys, ["timestamp"], [])
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    both = F.array(F.struct(none.alias("gap"), (F.col("_n") - 1).alias("weight")),
+                   F.struct((F.col("timestamp") - F.col("_prev.timestamp")).alias("gap"), one.alias("weight")))
+    return linked.select(*keys, F.inline(both)).where("gap is not null and weight > 0")
 
 
 def compact_gaps(gaps: DataFrame, keys: list[str] | None = None) -> DataFrame:

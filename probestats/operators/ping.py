@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probestats.functions.rtt import array_median, clean_rtt
+from probestats.operators.medians import value_stats
 
 
 def answered_rtts(packets: Column) -> Column:
@@ -38,13 +39,9 @@ def ping_packets(pings: DataFrame) -> DataFrame:
         F.coalesce("p.ttl", "_row_ttl").alias("ttl"), F.coalesce("p.src_addr", "_row_src").alias("source_address"))
 
 
-def rtt_stats(packets: DataFrame, keys: list[Column | str]) -> DataFrame:
-    """Count, min, max, mean and exact median RTT per key over answered, non-duplicate packets.
-
-    The exact median keeps one counter per distinct RTT value per group and
-    merges those counters map-side, so it does not hold every packet.
-    """
+def rtt_stats(packets: DataFrame, keys: list[str]) -> DataFrame:
+    """Count, min, max, mean and exact median RTT per key over answered, non-duplicate packets."""
     kept = packets.where(F.col("rtt").isNotNull() & (F.coalesce(F.col("dup"), F.lit(0)) != 1))
-    return kept.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("packets"), F.min("rtt").alias("rtt_min"), F.max("rtt").alias("rtt_max"),
-        F.avg("rtt").alias("rtt_mean"), F.percentile(F.col("rtt"), F.lit(0.5)).alias("rtt_median"))
+    return value_stats(kept, keys, "rtt").select(
+        *keys, F.col("n").alias("packets"), F.col("least").alias("rtt_min"), F.col("greatest").alias("rtt_max"),
+        F.col("mean").alias("rtt_mean"), F.col("median").alias("rtt_median"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probestats.functions.rtt import clean_rtt
@@ -143,6 +143,14 @@ ATTRIBUTES = ("filename", "measurement_id", "probe_id", "timestamp", "target", "
               "packets_received", "rtt_avg")
 
 
+def attribute(name: str) -> Column:
+    """The result attribute of that name, case-insensitively, under its lower-case name."""
+    columns = _attribute_columns()
+    if name.lower() not in columns:
+        raise ValueError(f"unknown attribute {name!r}; known: {', '.join(ATTRIBUTES)}")
+    return columns[name.lower()].alias(name.lower())
+
+
 def select_attributes(results: DataFrame, *names: str) -> DataFrame:
     """Select result attributes by name, case-insensitively.
 
@@ -150,14 +158,7 @@ def select_attributes(results: DataFrame, *names: str) -> DataFrame:
     ``attach_summary``). Known names: filename, measurement_id, probe_id,
     timestamp, target, loss_rate, packets_sent, packets_received, rtt_avg.
     """
-    cols = _attribute_columns()
-    out = []
-    for name in names:
-        key = name.lower()
-        if key not in cols:
-            raise ValueError(f"unknown attribute {name!r}; known: {', '.join(ATTRIBUTES)}")
-        out.append(cols[key].alias(key))
-    return results.select(*out)
+    return results.select(*map(attribute, names))
 
 
 def filter_probe(results: DataFrame, probe_id: int | None = None) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probestats.functions.rtt import array_median
 from probestats.functions.timeutil import utc_date
+from probestats.operators.medians import value_stats
 
 
 def traceroute_details(traces: DataFrame) -> DataFrame:
@@ -44,8 +45,7 @@ def hop_loss(traces: DataFrame) -> DataFrame:
 
     Hops and their replies are exploded in place (a hop without replies
     keeps one row) and counted in one combinable aggregation; a hop is
-    counted once, at its first reply. The median RTT keeps one counter per
-    distinct RTT per group.
+    counted once, at its first reply.
     """
     hops = traces.select("msm_id", F.inline("result"))
     replies = hops.select("msm_id", "hop", F.posexplode_outer("result").alias("pos", "r"))
@@ -53,8 +53,37 @@ def hop_loss(traces: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("traceroutes"),
         F.count("r").alias("replies"),
         F.count_if(F.col("r.x") == "*").alias("lost"),
-        F.count_if(F.col("r.rtt").isNotNull()).alias("answered"),
-        F.percentile(F.col("r.rtt"), F.lit(0.5)).alias("rtt_median"))
-    return grouped.select("msm_id", "hop", "traceroutes", "replies", "lost", "answered",
+        F.count_if(F.col("r.rtt").isNotNull()).alias("answered"))
+    rtts = value_stats(replies.select("msm_id", "hop", F.col("r.rtt").alias("rtt")), ["msm_id", "hop"], "rtt").select(
+        F.col("msm_id").alias("_msm"), F.col("hop").alias("_hop"), F.col("median").alias("rtt_median"))
+    same = F.col("msm_id").eqNullSafe(F.col("_msm")) & F.col("hop").eqNullSafe(F.col("_hop"))
+    return grouped.join(rtts, same, "left").select("msm_id", "hop", "traceroutes", "replies", "lost", "answered",
                           F.try_divide(F.col("lost").cast("double"), F.when(F.col("replies") > 0, F.col("replies")))
                           .alias("loss_share"), "rtt_median")
+
+
+def link_delays(traces: DataFrame) -> DataFrame:
+    """Per link between routers at consecutive hops and UTC day: traceroutes, probes and the differences of their RTTs.
+
+    Every reply at one hop is paired with every reply at the next one of the
+    same traceroute; a hop has a handful of replies.
+    """
+    def replies(number: Column, address: str, rtt: str) -> Column:
+        hops = F.filter("result", lambda hop: hop["hop"] == number)
+        found = F.filter(F.flatten(F.transform(hops, lambda hop: F.coalesce(hop["result"], F.array()))),
+                         lambda r: r["from"].isNotNull() & r["rtt"].isNotNull())
+        return F.transform(found, lambda r: F.struct(r["from"].alias(address), r["rtt"].alias(rtt)))
+
+    numbers = F.explode(F.array_distinct(F.transform("result", lambda hop: hop["hop"])))
+    numbered = traces.where(F.col("timestamp").isNotNull()).withColumn("_run", F.monotonically_increasing_id())
+    runs = numbered.select("prb_id", utc_date(F.col("timestamp")).alias("day"), "_run", "result", numbers.alias("_hop"))
+    near = runs.select("prb_id", "day", "_run", "result", "_hop", F.inline(replies(F.col("_hop"), "near_address", "_near_rtt")))
+    pairs = near.select("prb_id", "day", "_run", "near_address", "_near_rtt",
+                        F.inline(replies(F.col("_hop") + 1, "far_address", "_far_rtt")))
+    keys = ["near_address", "far_address", "day"]
+    found = pairs.select(*keys, "prb_id", "_run", (F.col("_far_rtt") - F.col("_near_rtt")).alias("delay"))
+    per_probe = found.groupBy(*keys, "prb_id", "_run").agg(F.lit(1).alias("_one")).groupBy(*keys, "prb_id").agg(
+        F.count(F.lit(1)).alias("_runs"))
+    seen = per_probe.groupBy(*keys).agg(F.sum("_runs").alias("traceroutes"), F.count("prb_id").alias("probes"))
+    return seen.join(value_stats(found, keys, "delay"), keys).select(
+        *keys, "traceroutes", "probes", F.col("n").alias("differences"), F.col("median").alias("median_delay"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from probestats.functions.keys import key_list, pair_key
 from probestats.operators import activity as ops
 from probestats.operators import graph
+from probestats.operators.results import filter_probe
 from probestats.sources.sinks import write_csv, write_json
 from probestats.sources.tables import read_results, read_table
 
@@ -39,6 +40,19 @@ def activity_profile_by_pair(spark: SparkSession, root: str) -> DataFrame:
                        "ping", "dns", "traceroute", "num_origins", "origins_list", "origins")
 
 
+def activity_profile_by_attributes(spark: SparkSession, root: str, first: str = "filename", second: str = "probe_id",
+                                   only_probe: int | None = None) -> DataFrame:
+    """Counts by type and origins per value of any two result attributes, for all probes or a single one."""
+    keys = [first.lower(), second.lower()]
+    if keys[0] == keys[1]:
+        raise ValueError("a profile needs two different attributes")
+    results = filter_probe(read_results(spark, root, ["file_name", "msm_id", "prb_id", "timestamp", "type", "from",
+                                                      "sent", "rcvd", "avg"]), only_probe)
+    prof = ops.activity_profile(ops.attribute_rows(results, read_table(spark, root, "measurements"), keys), keys, with_targets=False)
+    return prof.select(pair_key(F.col(keys[0]), F.col(keys[1])).alias("key"), *keys, "ping", "dns", "traceroute",
+                       "num_origins", "origins_list", "origins")
+
+
 def save_probe_profile(spark: SparkSession, root: str, json_out: str, csv_out: str) -> None:
     """Save the per-probe profile as JSON (one object per probe) and as a flat CSV report."""
     prof = activity_profile_by_probe(spark, root).persist()
@@ -58,8 +72,7 @@ def save_pair_profile(profile: DataFrame, json_out: str, csv_out: str | None = N
 
 def activity_stats(spark: SparkSession, root: str) -> DataFrame:
     """Min, max, total and average per-probe count of each result type."""
-    prof = ops.activity_profile(_rows(spark, root), ["probe_id"], with_targets=False)
-    return ops.activity_stats(prof)
+    return ops.activity_stats(ops.type_counts(_rows(spark, root), ["probe_id"]))
 
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +102,7 @@ def loss_by_ip_stack(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cohorts(spark: SparkSession, root: str) -> DataFrame:
-    prof = ops.activity_profile(_rows(spark, root), ["probe_id", "target"], with_targets=False)
-    return ops.origin_cohorts(prof)
+    return ops.origin_cohorts(ops.type_counts(_rows(spark, root), ["probe_id", "target"]))
 
 
 def origin_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -163,6 +175,21 @@ FROM c JOIN o ON {_on('c', 'o', ['probe_id'])} JOIN t ON {_on('c', 't', ['probe_
 """
 
 
+ACTIVITY_BY_ATTRIBUTES_SQL = f"""
+WITH r AS (SELECT file_name, prb_id, msm_id, type, "from" FROM ping_results
+      UNION ALL SELECT file_name, prb_id, msm_id, type, "from" FROM dns_results
+      UNION ALL SELECT file_name, prb_id, msm_id, type, "from" FROM traceroute_results),
+p AS (SELECT r.file_name AS filename, r.prb_id AS probe_id, COALESCE(m.type.name, r.type) AS ptype, COALESCE(r."from", '') AS origin
+      FROM r LEFT JOIN measurements m ON r.msm_id = m.msm_id
+      WHERE COALESCE(m.type.name, r.type) IN ('ping', 'dns', 'traceroute')),
+c AS (SELECT filename, probe_id, {_COUNTS} FROM p GROUP BY ALL),
+{_map_cte('o', 'filename, probe_id', 'origin')}
+SELECT COALESCE(c.filename, 'None') || ' ; ' || COALESCE(CAST(c.probe_id AS VARCHAR), 'None') AS key, c.filename, c.probe_id,
+       c.ping, c.dns, c.traceroute, o.n_origin AS num_origins, o.list_origin AS origins_list, o.map_origin AS origins
+FROM c JOIN o ON {_on('c', 'o', ['filename', 'probe_id'])}
+"""
+
+
 def _pair_sql(second: str) -> str:
     keys = f"probe_id, {second}"
     return f"""

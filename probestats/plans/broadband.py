@@ -29,6 +29,11 @@ def hourly_loss_by_isp_peak(spark: SparkSession, root: str) -> DataFrame:
     return ops.loss_by_isp(hourly_loss_with_unit_info(spark, root), ops.PEAK_HOURS)
 
 
+def isp_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Availability, outages and the time between them per broadband provider."""
+    return ops.isp_reliability(hourly_loss_with_unit_info(spark, root))
+
+
 def multihoming_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Per region: lossy share of single-homed unit-hours versus simulated two-provider pairs."""
     return ops.multihoming_estimate(hourly_loss_with_unit_info(spark, root))
@@ -80,5 +85,22 @@ SELECT isp, unit_hours, lossy_unit_hours, packets_sent, packets_received, packet
 """
 
 
+ISP_RELIABILITY_SQL = f"""
+WITH j AS ({HOURLY_LOSS_WITH_UNIT_INFO_SQL}),
+h AS (SELECT unit_id, hour, loss_rate >= 0.1 AS failed, lower(regexp_replace(isp, '^\\s+|\\s+$', '', 'g')) AS isp
+      FROM j WHERE loss_rate IS NOT NULL),
+s AS (SELECT *, failed AND NOT EXISTS (SELECT 1 FROM h b WHERE b.unit_id = h.unit_id AND b.failed
+                                       AND b.hour = h.hour - INTERVAL 1 HOUR) AS starts FROM h),
+n AS (SELECT *, SUM(CAST(starts AS INT)) OVER (PARTITION BY unit_id ORDER BY hour) AS outage FROM s),
+o AS (SELECT isp, MAX(hours) AS longest FROM (SELECT isp, unit_id, outage, COUNT(*) AS hours FROM n WHERE failed GROUP BY ALL)
+      GROUP BY isp),
+g AS (SELECT isp, COUNT(DISTINCT unit_id) AS units, COUNT(*) AS observed_hours, COUNT(*) FILTER (WHERE failed) AS failed_hours,
+             COUNT(*) FILTER (WHERE starts) AS outages FROM s GROUP BY isp)
+SELECT g.isp, units, observed_hours, failed_hours, outages, 1 - failed_hours / observed_hours AS availability,
+       failed_hours / NULLIF(outages, 0) AS mean_outage_hours,
+       (observed_hours - failed_hours) / NULLIF(outages, 0) AS mean_hours_between_outages, longest AS longest_outage_hours
+FROM g LEFT JOIN o ON g.isp IS NOT DISTINCT FROM o.isp
+"""
+
 HOURLY_LOSS_BY_ISP_SQL = _by_isp("")
 HOURLY_LOSS_BY_ISP_PEAK_SQL = _by_isp("WHERE hour(hour) IN (19, 20, 21, 22)")

@@ -78,6 +78,8 @@ GEO_RANGES = _struct(
     ("areacode", I), ("metrocode", I),
 )
 
+NETWORK_PREFIXES = _struct(("prefix", S), ("asn", L))
+
 UDP_LATENCY = _struct(
     ("unit_id", L), ("dtime", T.TimestampNTZType()), ("target", S), ("rtt_avg", L),
     ("rtt_min", L), ("rtt_max", L), ("rtt_std", L), ("successes", L), ("failures", L),
@@ -99,6 +101,7 @@ TABLE_SCHEMAS = {
     "measurements": MEASUREMENTS,
     "summary_updates": SUMMARY_UPDATES,
     "geo_ranges": GEO_RANGES,
+    "network_prefixes": NETWORK_PREFIXES,
     "udp_latency": UDP_LATENCY,
     "unit_info": UNIT_INFO,
     "backfill_requests": BACKFILL_REQUESTS,
