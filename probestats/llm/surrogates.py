@@ -29,7 +29,8 @@ SYLLABLES = ["ba", "del", "fen", "gar", "hol", "kas", "lin", "mor", "nav", "per"
 SYLLABLES_CYRILLIC = ["ба", "вел", "гор", "дан", "зим", "кор", "лес", "мир", "нов", "пол", "рад", "сев", "тар", "яр"]
 
 _TITLED = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
-_CREDENTIAL = r"(?<![A-Za-z])(?:token|secret|password|api_?key)\s{0,2}[=:]\s{0,2}[\"']?[A-Za-z0-9_/+-]{8,}+"
+_LABEL = r"(?i:token|secret|password|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
+_CREDENTIAL = rf"(?<![A-Za-z]){_LABEL}[A-Za-z0-9_/+-]{{8,}}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERN = "|".join((
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -71,9 +72,10 @@ def _draw(key: str) -> Column:
 
     def scrambled(value: Column, shift: int = 0) -> Column:
         """The same pattern of digits, small letters and capitals; hexadecimal values stay so."""
-        is_hex = value.rlike("^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$")
+        hex_digits = (F.when(value.rlike("^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$"), "0123456789abcdef")
+                      .when(value.rlike("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"), "0123456789ABCDEF"))
         return F.array_join(F.transform(F.split(value, ""), lambda c, i: (
-            F.when(is_hex, F.substring(F.lit("0123456789abcdef"), byte(i + shift) % 16 + 1, F.lit(1)))
+            F.when(hex_digits.isNotNull(), F.substring(hex_digits, byte(i + shift) % 16 + 1, F.lit(1)))
             .when(c.rlike("[0-9]"), (byte(i + shift) % 10).cast("string"))
             .when(c.rlike("[a-z]"), F.char(byte(i + shift) % 26 + 97)).when(c.rlike("[A-Z]"), F.char(byte(i + shift) % 26 + 65))
             .otherwise(c))), "")
@@ -146,7 +148,7 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     def renewed(entity: Column) -> Column:
         new = F.transform(_parts(entity), lambda p: F.element_at("_new", F.concat_ws("|", p["kind"], p["value"])))
         title = F.regexp_extract(entity, rf"^(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? (?=\p{{Lu}})", 0)
-        label = F.regexp_extract(entity, r"^((?:token|secret|password|api_?key)\s{0,2}[=:]\s{0,2}[\"']?)", 1)
+        label = F.regexp_extract(entity, f"^{_LABEL}", 0)
         return F.concat(title, label, F.array_join(new, " "))
 
     rebuilt = F.array_join(F.transform(F.split(text, PATTERN, -1), lambda gap, i: F.concat(
