@@ -3,7 +3,7 @@
 Turns that both conversations share from the start on are rendered once, as the
 prompt. From the first difference on each conversation is a completion. Results
 have a row per turn, so a conversation of any length stays spread over tasks;
-read in ``part, turn`` order the rows are the text to train on.
+read in ``part, turn, rendered`` order the rows are the text to train on.
 """
 
 from __future__ import annotations
@@ -21,25 +21,25 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
 
     ``part`` is prompt, chosen or rejected. Training learns ``rendered`` from character ``loss_from`` on: the words of
     an assistant in a completion. It is null where nothing is learnt. ``<|`` inside a text becomes ``<\\|``, so no text
-    can begin a turn. A turn given more than once counts once, of different versions the smallest. A null text is
-    empty, a null role is "unknown", and turns without a pair id or number form a pair or come first. A pair with
+    can begin a turn. Exact repeats of a turn count once. Different versions of a turn all stay, in the order of
+    ``rendered``; those that both conversations have belong to the prompt, if nothing before them differs. A null text
+    is empty, a null role is "unknown", and turns without a pair id or number form a pair or come first. A pair with
     one conversation only has no prompt, and a pair of equal ones nothing else.
     """
     def side(turns: DataFrame, name: str) -> DataFrame:
-        return turns.select("pair_id", "turn", F.lit(name).alias("_side"), F.struct("role", "text").alias("_said"))
+        return turns.select("pair_id", "turn", F.struct("role", "text").alias("said"), *[F.lit(s == name).alias(f"_{s}") for s in ("chosen", "rejected")])
 
     both = side(chosen, "chosen").unionByName(side(rejected, "rejected"))
-    turns = both.groupBy("pair_id", "turn").agg(*[F.min(F.when(F.col("_side") == s, F.col("_said"))).alias(f"_{s}")
-                                                  for s in ("chosen", "rejected")])
+    turns = both.groupBy("pair_id", "turn", "said").agg(*[F.max(f"_{s}").alias(f"_{s}") for s in ("chosen", "rejected")])
     place = F.struct(F.col("turn").isNotNull(), "turn")  # a missing number comes first
-    differs = ~F.col("_chosen").eqNullSafe(F.col("_rejected"))
-    parting = (turns.where(differs).groupBy(F.col("pair_id").alias("_pair")).agg(F.min(place).alias("_parting"), F.lit(True).alias("_parts")))
-    shared = F.col("_parts").isNull() | (place < F.col("_parting"))
-    parts = F.when(shared, F.array(F.struct(F.lit("prompt").alias("part"), F.col("_chosen").alias("said")))).otherwise(
-        F.array(*[F.struct(F.lit(s).alias("part"), F.col(f"_{s}").alias("said")) for s in ("chosen", "rejected")]))
+    in_both = F.col("_chosen") & F.col("_rejected")
+    parting = (turns.where(~in_both).groupBy(F.col("pair_id").alias("_pair")).agg(F.min(place).alias("_parting"), F.lit(True).alias("_parts")))
+    shared = in_both & (F.col("_parts").isNull() | (place <= F.col("_parting")))
+    parts = F.when(shared, F.array(F.lit("prompt"))).otherwise(
+        F.array_compact(F.array(*[F.when(F.col(f"_{s}"), s) for s in ("chosen", "rejected")])))
     text = F.replace(F.coalesce("said.text", F.lit("")), F.lit("<|"), F.lit("<\\|"))
     learnt = (F.col("part") != "prompt") & (F.col("said.role") == "assistant")
     return (turns.join(parting, turns["pair_id"].eqNullSafe(parting["_pair"]), "left")
-            .select("pair_id", "turn", F.inline(parts)).where("said is not null")
+            .select("pair_id", "turn", "said", F.explode(parts).alias("part"))
             .select("pair_id", "part", "turn", F.concat(_header(F.col("said.role")), text, F.lit("\n")).alias("rendered"),
                     F.when(learnt, F.length(_header(F.col("said.role")))).alias("loss_from")))

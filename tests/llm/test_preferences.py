@@ -29,3 +29,15 @@ def test_formatting(spark):
     sides[0] = sides[0].unionByName(sides[0])  # every turn twice
     assert sorted(map(tuple, format_preferences(*sides).collect()), key=str) == plain(pairs)
     assert format_preferences(sides[0].limit(0), sides[1].limit(0)).collect() == []
+
+
+def test_every_version_of_a_turn_stays(spark):
+    def table(rows):
+        return spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+
+    shared = [(1, 0, "user", "Hello"), (1, 0, "user", "Good day"), (None, 0, "user", "One"), (None, 0, "user", "Two"), (None, None, "user", "Three")]
+    chosen = [*shared, (1, 1, "assistant", "A"), (1, 1, "assistant", "B"), (1, 2, "user", "Bye")]
+    rejected = [*shared[::-1], (1, 1, "assistant", "0"), (1, 1, "assistant", "B"), (1, 2, "user", "Bye"), (1, 2, "user", "Bye")]
+    got = sorted(((r.pair_id, r.part, r.turn, r.rendered.split("\n")[1]) for r in format_preferences(table(chosen), table(rejected)).collect()), key=str)
+    assert got == sorted([*[(p, "prompt", n, t) for p, n, _, t in shared], (1, "prompt", 1, "B"), (1, "chosen", 1, "A"), (1, "rejected", 1, "0"),
+                          (1, "chosen", 2, "Bye"), (1, "rejected", 2, "Bye")], key=str)
