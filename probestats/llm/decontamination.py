@@ -2,7 +2,8 @@
 
 A spaced seed hashes four words and ignores a fixed position between them. With
 the two masks below, any 12 aligned words of which at most three differ share
-at least one seed. Seeds of all documents are joined with the benchmark's, and
+at least one seed. For items of 5 to 11 words, of which a quarter may differ,
+three more masks are needed to promise the same. Seeds of all documents are joined with the benchmark's, and
 around each hit the two texts are laid side by side and compared word by word.
 """
 
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 #: Positions that a seed reads; the others may hold any word.
 MASKS = ((0, 1, 2, 4), (0, 2, 3, 4))
-_SPAN = 5
+#: Read as well when the benchmark has items shorter than the window.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 5), (0, 1, 3, 4))
+_LEAST_WORDS = 5
 
 
 def word_hashes(text: Column) -> Column:
@@ -23,14 +26,15 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(F.lower(text), "[ \\t-\\r]+"), ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, words: str, kept: list[str]) -> DataFrame:
-    """One row per seed: ``kept``, ``seed`` and ``at``, the word it starts at."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (_SPAN - 1), F.lit(0)))
+def _seeds(rows: DataFrame, words: str, kept: list[str], masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """One row per seed: ``kept``, ``seed`` and ``at``, the word it starts at. A mask that ends behind the text reads what is there."""
+    reach = min(mask[-1] for mask in masks)
+    starts = F.slice(words, 1, F.greatest(F.size(words) - reach, F.lit(0)))
 
     def seeds_of(number: int) -> Column:
-        return F.transform(starts, lambda _, i: F.xxhash64(F.lit(number), *[F.get(F.col(words), i + o) for o in MASKS[number]]))
+        return F.transform(starts, lambda _, i: F.xxhash64(F.lit(number), *[F.get(F.col(words), i + o) for o in masks[number]]))
 
-    return (rows.withColumn("_seeds", F.concat(*map(seeds_of, range(len(MASKS))))).withColumn("_count", F.greatest(F.size(words) - (_SPAN - 1), F.lit(1)))
+    return (rows.withColumn("_seeds", F.concat(*map(seeds_of, range(len(masks))))).withColumn("_count", F.greatest(F.size(words) - reach, F.lit(1)))
             # The outer form: a plain one adds a filter below, which would hash all words again for every seed.
             .select(*kept, "_count", F.posexplode_outer("_seeds").alias("_nth", "seed"))
             .select(*kept, "seed", (F.col("_nth") % F.col("_count")).alias("at")))
@@ -48,17 +52,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 12,
     The benchmark's seeds are sent to every task. Their size is measured first, and a larger benchmark goes out in
     blocks of about ``block_words`` words, each held against all documents.
     """
-    items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("_item_words")).where(F.size("_item_words") >= _SPAN)
+    items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("_item_words")).where(F.size("_item_words") >= _LEAST_WORDS)
              .distinct().withColumn("_item", F.xxhash64("item_id", "_item_words")))
-    total = items.agg(F.sum(F.size("_item_words"))).first()[0] or 0
-    blocks = max(1, -(-total // block_words))
+    total, shortest = items.agg(F.sum(F.size("_item_words")), F.min(F.size("_item_words"))).first()
+    blocks = max(1, -(-(total or 0) // block_words))
+    masks = MASKS + SHORT_MASKS if shortest and shortest < window else MASKS
 
     texts = docs.select("doc_id", F.md5("text").alias("text_hash"), word_hashes(F.col("text")).alias("_words"))
-    seeds = _seeds(texts, "_words", ["doc_id", "text_hash", "_words"])
+    seeds = _seeds(texts, "_words", ["doc_id", "text_hash", "_words"], masks)
     found = []
     for block in range(blocks):
         own = items.where(F.pmod("_item", F.lit(blocks)) == block)
-        own_seeds = _seeds(own, "_item_words", ["_item"]).withColumnRenamed("at", "_item_at")
+        own_seeds = _seeds(own, "_item_words", ["_item"], masks).withColumnRenamed("at", "_item_at")
         found.append(seeds.join(F.broadcast(own_seeds), "seed").join(F.broadcast(own), "_item")
                      .select("doc_id", "text_hash", "item_id", "_item_words", "_words", (F.col("at") - F.col("_item_at")).alias("starts_at")))
     hits = reduce(DataFrame.unionByName, found)

@@ -54,6 +54,17 @@ def test_overlaps(spark):
     assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted(((d, t) for d, t in docs if t not in leaked), key=str)
 
 
+def test_short_items_with_every_allowed_replacement(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(5, 12)]
+    docs = [(0, "w5x1 w5x2 w5x3 w5x4"), (1, "w5x0 w5x1 w5x2 w5x3"), (2, "w5x0 w5x1 w5x2")]
+    for n, passage in items:
+        for replaced in combinations(range(n), n // 4):
+            docs.append((len(docs), " ".join("other" if i in replaced else w for i, w in enumerate(passage.split()))))
+    frame, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(frame, bench).collect()}
+    assert got == plain_overlaps(docs, items) and len(got) == len(docs) - 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
