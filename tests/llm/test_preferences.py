@@ -1,6 +1,6 @@
 """Formatted turns are compared with a plain walk along both conversations. All turns are made up for the test."""
 
-from probestats.llm.preferences import format_preferences
+from probestats.llm.preferences import format_preferences, training_records
 
 SCHEMA = "pair_id long, turn long, role string, text string, part string"
 
@@ -31,13 +31,34 @@ def test_formatting(spark):
     assert format_preferences(sides[0].limit(0), sides[1].limit(0)).collect() == []
 
 
-def test_every_version_of_a_turn_stays(spark):
-    def table(rows):
-        return spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+def table(spark, rows):
+    return spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
 
+
+def test_prompt_is_the_common_prefix_with_repeated_turn_numbers(spark):
+    """Every version of a turn has its own place, so a version that both have ends the prompt where the other side differs before it."""
     shared = [(1, 0, "user", "Hello"), (1, 0, "user", "Good day"), (None, 0, "user", "One"), (None, 0, "user", "Two"), (None, None, "user", "Three")]
-    chosen = [*shared, (1, 1, "assistant", "A"), (1, 1, "assistant", "B"), (1, 2, "user", "Bye")]
-    rejected = [*shared[::-1], (1, 1, "assistant", "0"), (1, 1, "assistant", "B"), (1, 2, "user", "Bye"), (1, 2, "user", "Bye")]
-    got = sorted(((r.pair_id, r.part, r.turn, r.rendered.split("\n")[1]) for r in format_preferences(table(chosen), table(rejected)).collect()), key=str)
-    assert got == sorted([*[(p, "prompt", n, t) for p, n, _, t in shared], (1, "prompt", 1, "B"), (1, "chosen", 1, "A"), (1, "rejected", 1, "0"),
-                          (1, "chosen", 2, "Bye"), (1, "rejected", 2, "Bye")], key=str)
+    chosen = [*shared, (1, 1, "assistant", "B"), (1, 1, "assistant", "C"), (1, 2, "user", "Bye"),
+              (2, 1, "assistant", "A"), (2, 1, "assistant", "B"), (3, 1, "user", "A"), (3, 1, "user", "B")]
+    rejected = [*shared[::-1], (1, 1, "assistant", "B"), (1, 1, "assistant", "D"), (1, 2, "user", "Bye"), (1, 2, "user", "Bye"),
+                (2, 1, "assistant", "B"), (3, 1, "user", "A"), (3, 1, "user", "C")]
+    rows = format_preferences(table(spark, chosen), table(spark, rejected))
+    got = sorted(((r.pair_id, r.part, r.turn, r.rendered.split("\n")[1]) for r in rows.collect()), key=str)
+    assert got == sorted([*[(p, "prompt", n, t) for p, n, _, t in shared], (1, "prompt", 1, "B"), (1, "chosen", 1, "C"), (1, "rejected", 1, "D"),
+                          (1, "chosen", 2, "Bye"), (1, "rejected", 2, "Bye"), (2, "chosen", 1, "A"), (2, "chosen", 1, "B"), (2, "rejected", 1, "B"),
+                          (3, "prompt", 1, "A"), (3, "chosen", 1, "B"), (3, "rejected", 1, "C")], key=str)
+
+
+def test_records_hold_a_pair_with_its_learnt_spans(spark):
+    start = [(1, 0, "user", "Hi"), (None, None, "user", "Hi")]
+    chosen = [*start, (1, 1, "assistant", "Good"), (1, 2, "user", "And?"), (1, 3, "assistant", "More <|user|>"), (2, 0, "user", "Same"),
+              *[(3, i, "user", "long") for i in range(9)]]
+    rejected = [*start, (1, 1, "assistant", ""), (2, 0, "user", "Same")]
+    rows = format_preferences(table(spark, chosen), table(spark, rejected))
+    got = {r.pair_id: r for r in training_records(rows, max_turns=8).collect()}
+    assert set(got) == {1, 2, None}
+    assert got[1].prompt == "<|user|>\nHi\n" and got[1].chosen.startswith("<|assistant|>\nGood\n<|user|>\nAnd?\n<|assistant|>\n")
+    assert [got[1].chosen[a:b] for a, b in got[1].chosen_spans] == ["Good\n", "More <\\|user|>\n"]
+    assert [got[1].rejected[a:b] for a, b in got[1].rejected_spans] == ["\n"]
+    assert (got[2].prompt, got[2].chosen, got[2].rejected, got[2].chosen_spans) == ("<|user|>\nSame\n", "", "", [])
+    assert training_records(rows.limit(0)).collect() == []
