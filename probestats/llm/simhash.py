@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probestats.llm.components import connected_components
-from probestats.llm.staging import ROW, staged, with_row_ids
+from probestats.llm.staging import staged, with_row_ids
 from probestats.operators.partitioning import spread_for_python
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -174,12 +174,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Repeated rows count as copies of each other; of equal or missing ids any one stays. An empty table stays empty.
     """
-    rows = with_row_ids(docs, "near-dedup-docs")
-    prints = staged(fingerprints(rows, shingle_words, ROW), "row-fingerprints")
-    groups = near_duplicate_groups(prints, max_distance, ROW)
-    first = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("_first")))
-    return rows.join(first.select(F.col(f"_first.{ROW}").alias(ROW)), ROW, "left_semi").drop(ROW)
+    rows, row = with_row_ids(docs, "near-dedup-docs")
+    prints = staged(fingerprints(rows, shingle_words, row), "row-fingerprints")
+    groups = near_duplicate_groups(prints, max_distance, row)
+    first = (groups.join(rows.select(row, "doc_id"), row).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("_first")))
+    return rows.join(first.select(F.col(f"_first.{row}").alias(row)), row, "left_semi").drop(row)
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from probestats.session import unique_subdir
 
-ROW = "_row_id"
-
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared intermediate folder and read it back.
@@ -22,6 +20,9 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(docs: DataFrame, label: str) -> DataFrame:
-    """Stage ``docs`` with a unique ``_row_id``, so repeated or missing document ids do no harm."""
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), label)
+def with_row_ids(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Stage ``docs`` with a unique number for each row, so repeated or missing document ids do no harm; also gives its column's name."""
+    name, taken = "_row_id", {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return staged(docs.withColumn(name, F.monotonically_increasing_id()), label), name

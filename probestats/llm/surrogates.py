@@ -21,21 +21,23 @@ from probestats.llm.staging import staged
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
 
-# Given names by gender and script, and syllables that make up surnames.
-GIVEN_NAMES = {
-    "male": ["Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Simon", "Victor"],
-    "female": ["Alice", "Clara", "Diana", "Emma", "Helena", "Irene", "Julia", "Laura", "Maria", "Nora", "Sofia", "Vera"],
-    "male_cyrillic": ["Антон", "Борис", "Виктор", "Глеб", "Егор", "Иван", "Максим", "Олег", "Павел", "Роман"],
-    "female_cyrillic": ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья", "Юлия"],
+# Names are put together from syllables of one consonant and one vowel, two for a given name and three for a surname,
+# and an ending that shows gender as far as the script's names do: room for 40,000 given names and millions of surnames.
+LATIN, CYRILLIC = ("bdfgklmnprstvz", "aeiou"), ("бвгдзклмнпрстф", "аеиоу")
+GIVEN_NAME_ENDINGS = {
+    "male": ["l", "m", "n", "r", "s", "rd", "rt", "ld"], "female": ["la", "lia", "na", "nia", "ra", "ria", "sa", "tta"],
+    "male_cyrillic": ["л", "м", "н", "р", "с", "рд", "рт", "льд"], "female_cyrillic": ["ла", "лия", "на", "ния", "ра", "рия", "са", "тта"],
+}
+SURNAME_ENDINGS = {
+    "male": ["ck", "ld", "nd", "ng", "rg", "rt", "ss", "tz"], "female": ["ck", "ld", "nd", "ng", "rg", "rt", "ss", "tz"],
+    "male_cyrillic": ["дов", "ков", "лов", "мов", "нов", "ров", "сов", "тов"],
+    "female_cyrillic": ["дова", "кова", "лова", "мова", "нова", "рова", "сова", "това"],
 }
-SYLLABLES = ["ba", "del", "fen", "gar", "hol", "kas", "lin", "mor", "nav", "per", "ros", "sel", "tam", "ver", "wim", "zan"]
-SYLLABLES_CYRILLIC = ["ба", "вел", "гор", "дан", "зим", "кор", "лес", "мир", "нов", "пол", "рад", "сев", "тар", "яр"]
 
 _TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
 # After an initial, as in "Mr K. He left", these begin the next sentence.
 _NO_NAME = (r"(?!(?:An?|And|As|At|But|By|For|From|He|Her|His|If|In|It|Its|No|Not|On|She|So|That|The|Then|There|They|This|To|We|When|You|"
             r"Der|Die|Das|Er|Es|Ich|Sie|Und|Wir|Il|Elle|Le|La|Les|El|Он|Она|Они|Мы|Я)(?!\p{L}))")
-_NAME = r"(?!(?:An?|And|As|At|But|By|For|From|He|Her|His|If|In|It|Its|No|Not|On|She|So|That|The|Then|There|They|This|To|We|When|You|Der|Die|Das|Er|Es|Ich|Sie|Und|Wir|Il|Elle|Le|La|Les|El|Он|Она|Они|Мы|Я)(?!\p{L}))"
 _NAME = rf"{_NO_NAME}\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}++(?:['’-]\p{{Lu}}\p{{L}}++)*+"
 _INITIALS = r"(?:\p{Lu}\.[ -]?)*+"
 _TITLED = rf"(?<!\p{{L}}){_TITLE}{_INITIALS}{_NAME}(?: {_INITIALS}{_NAME})?"
@@ -99,7 +101,7 @@ def _parts(entity: Column) -> Column:
 
 
 def _draw(key: str) -> Column:
-    """A surrogate for ``kind, value``; each further ``attempt`` draws anew, from the third on out of more values."""
+    """A surrogate for ``kind, value``; each further ``attempt`` draws anew, out of more values: for names at once, for others from the third on."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "attempt", "value"), 512)
 
     def byte(nth: Column) -> Column:
@@ -118,8 +120,10 @@ def _draw(key: str) -> Column:
             .when(c.rlike("[a-z]"), F.char(byte(i + shift) % 26 + 97)).when(c.rlike("[A-Z]"), F.char(byte(i + shift) % 26 + 65))
             .otherwise(c))), "")
 
-    def joined(values: list[str], last: Column, separator: str) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(0), last), lambda nth: one_of(values, nth)), separator)
+    def name(kind: str, syllables: Column, endings: list[str]) -> Column:
+        consonants, vowels = CYRILLIC if kind.endswith("cyrillic") else LATIN
+        spoken = F.transform(F.sequence(F.lit(1), syllables), lambda nth: one_of([c + v for c in consonants for v in vowels], nth))
+        return F.concat(F.initcap(F.array_join(spoken, "")), one_of(endings, F.lit(0)))
 
     value, more = F.col("value"), F.floor(F.col("attempt") / 3).cast("int")
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|\+\d|\(?0|1(?=[ .-]))", 1)
@@ -145,11 +149,9 @@ def _draw(key: str) -> Column:
         .when(F.col("kind") == "card", F.concat(digits, check.cast("string")))
         .when(F.col("kind") == "access_key", F.concat(F.lit("AKIA"), scrambled(F.substring(value, 5, 16))))
         .when(F.col("kind") == "credential", scrambled(value)))
-    for kind, names in GIVEN_NAMES.items():
-        syllables, ending = {"male": (SYLLABLES, ""), "female": (SYLLABLES, ""), "male_cyrillic": (SYLLABLES_CYRILLIC, "ов"),
-                             "female_cyrillic": (SYLLABLES_CYRILLIC, "ова")}[kind]
-        surrogate = (surrogate.when(F.col("kind") == kind, joined(names, more, "-"))
-                     .when(F.col("kind") == f"surname_{kind}", F.concat(F.initcap(joined(syllables, more + 2, "")), F.lit(ending))))
+    for kind, endings in GIVEN_NAME_ENDINGS.items():
+        surrogate = (surrogate.when(F.col("kind") == kind, name(kind, F.col("attempt") + 2, endings))
+                     .when(F.col("kind") == f"surname_{kind}", name(kind, F.col("attempt") + 3, SURNAME_ENDINGS[kind])))
     return F.when(F.col("kind").contains("male") & (value == F.upper(value)), F.upper(surrogate)).otherwise(surrogate)
 
 
@@ -179,9 +181,13 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
 
     The same ``key`` and corpus give the same surrogates. Null texts stay null. A column named ``n_replaced`` is overwritten.
     """
-    text, found = F.col("text"), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
+    # Columns go by their place until the end, so none can clash with those made here.
+    docs = docs.drop("n_replaced")
+    columns, docs = docs.columns, docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text = F.col(f"c{columns.index('text')}")
+    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
     # Copies of a text share its replacements, so each distinct text is taken apart once.
-    held = (docs.select(F.md5("text").alias("_text"), found.alias("_found")).where(F.size("_found") > 0)
+    held = (docs.select(F.md5(text).alias("_text"), found.alias("_found")).where(F.size("_found") > 0)
             .groupBy("_text").agg(F.first("_found").alias("_found")))
     parts = staged(held.select("_text", F.explode(F.array_distinct(F.flatten(F.transform("_found", _parts)))).alias("_part"))
                    .select("_text", "_part.*"), "private-parts")
@@ -224,13 +230,14 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
         F.struct(gap.alias("text"), F.lit(0).alias("n"))))
     rebuilt = F.array_join(F.transform("_gaps", lambda gap, i: F.concat(
         gap["text"], F.when(i < F.size("_found"), renewed(F.get(F.col("_found"), i))).otherwise(""))), "")
-    kept = [c for c in docs.columns if c != "n_replaced"]
-    joined = (docs.select(*kept, F.md5("text").alias("_text")).join(by_text, "_text", "left")
+    joined = (docs.select("*", F.md5(text).alias("_text")).join(by_text, "_text", "left")
               .withColumn("_found", F.when(F.col("_new").isNotNull(), found)).withColumn("_named", named)
               .withColumn("_gaps", F.when(F.col("_new").isNotNull(), gaps)))
     number = F.size("_found") + F.aggregate("_gaps", F.lit(0), lambda n, gap: n + gap["n"])
-    return joined.select(*[F.when(F.col("_new").isNull(), text).otherwise(rebuilt).alias(c) if c == "text" else F.col(c) for c in kept],
-                         F.when(F.col("_new").isNull(), 0).otherwise(number).alias("n_replaced"))
+    unchanged = F.col("_new").isNull()
+    renewed_text = F.when(unchanged, text).otherwise(rebuilt)
+    return joined.select(*[renewed_text if n == "text" else F.col(f"c{i}") for i, n in enumerate(columns)],
+                         F.when(unchanged, 0).otherwise(number)).toDF(*columns, "n_replaced")
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:

@@ -96,3 +96,9 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=str) == sorted([rows[1], rows[5], rows[6], rows[7]], key=str)
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_columns_with_clashing_names_stay(spark):
+    docs = spark.createDataFrame([(1, "one two three", 5, 6, "x"), (2, "one two three", 5, 6, "x")],
+                                 "doc_id long, text string, _row_id int, __row_id int, fingerprint string")
+    assert simhash.drop_near_duplicates(docs).collect() == [docs.first()]
