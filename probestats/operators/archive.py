@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from probestats.functions.timeutil import DAY, archive_day, archive_msm_id, archive_name, epoch_day_number, utc_date
 from probestats.operators.joins import bounded_broadcast
 from probestats.sources.lines import parse_lines, result_rows, unreadable_lines
+from probestats.sources.tables import read_if_written
 
 
 def last_second_before(as_of: dt.date) -> int:
@@ -92,11 +92,18 @@ def stored_days(file_names: DataFrame) -> DataFrame:
     return files.select(archive_msm_id(F.col("file_name")).alias("msm_id"), archive_day(F.col("file_name")).alias("day"))
 
 
+def planned_days(plan: DataFrame) -> DataFrame:
+    """Every planned measurement-day, once for each window that asks for it: ``request_id, msm_id, day``."""
+    return plan.select("request_id", "msm_id", utc_date(F.col("window_start")).alias("day"))
+
+
+def _requests_per_day(planned: DataFrame) -> DataFrame:
+    return planned.groupBy("msm_id", "day").agg(F.count_distinct("request_id").alias("requests"))
+
+
 def missing_days(plan: DataFrame, stored: DataFrame, measurements: DataFrame) -> DataFrame:
     """Planned measurement-days not yet stored, with their type and number of requesting work lists."""
-    planned = plan.select("request_id", "msm_id", utc_date(F.col("window_start")).alias("day"))
-    todo = planned.join(stored, ["msm_id", "day"], "left_anti")
-    counted = todo.groupBy("msm_id", "day").agg(F.count_distinct("request_id").alias("requests"))
+    counted = _requests_per_day(planned_days(plan).join(stored, ["msm_id", "day"], "left_anti"))
     types = bounded_broadcast(measurements.select("msm_id", F.col("type.name").alias("type")))
     return counted.join(types, "msm_id", "left").select("msm_id", "day", "type", "requests")
 
@@ -168,10 +175,8 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:
     """The archive written so far; an archive not yet created is empty."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    written = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 def in_day_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -230,18 +235,85 @@ def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, root, schema).select("day", "msm_id").distinct()
 
 
-def write_archive(spark: SparkSession, results: DataFrame, root: str) -> None:
-    """Store typed results under ``year=/month=/day=/msm_id=`` folders, leaving stored measurement-days alone.
+FOLDERS = ["year", "month", "day", "msm_id"]
 
-    A measurement-day is written in one job with all its rows, so it appears
-    whole when the write commits; a measurement-day already present is
-    skipped, which makes re-running a load a no-op. Results without a time
-    or measurement count as a day or measurement of their own.
+
+def _copies_numbered(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``_row``, a digest of the row, and ``_copy``, which tells its exact repeats apart."""
+    whole = F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(columns)]), {"ignoreNullFields": "false"})
+    copies = Window.partitionBy("day", "msm_id", "_row").orderBy("_row")
+    return rows.withColumn("_row", F.md5(whole)).withColumn("_copy", F.row_number().over(copies))
+
+
+def write_archive(spark: SparkSession, results: DataFrame, root: str, day: Column | None = None) -> None:
+    """Store typed results under ``year=/month=/day=/msm_id=`` folders, each row once however often a load runs.
+
+    ``day`` is the archive day of a row, by default the UTC date of its
+    timestamp. A measurement-day that is stored with all its rows is left
+    alone. Of one that holds fewer rows than the load has for it, as after a
+    write that stopped half-way, only the missing rows are added; exact
+    repeats in the load stay repeats. Results without a time or measurement
+    count as a day or measurement of their own.
+    """
+    day = utc_date(F.col("timestamp")) if day is None else day
+    rows = results.withColumn("day", day).withColumn("year", F.year("day")).withColumn("month", F.month("day"))
+    stored = read_if_written(spark, root, rows.schema)
+    todo = rows
+    if stored is not None:
+        stored = in_day_range(stored, rows)
+        have = stored.groupBy("day", "msm_id").agg(F.count(F.lit(1)).alias("_have"))
+        want = rows.groupBy("day", "msm_id").agg(F.count(F.lit(1)).alias("_want")).alias("want")
+        same = F.col("want.day").eqNullSafe(have["day"]) & F.col("want.msm_id").eqNullSafe(have["msm_id"])
+        # One row per measurement-day, read by each of the steps below.
+        state = want.join(have, same, "left").select(F.col("want.day").alias("_day"), F.col("want.msm_id").alias("_msm"), "_want", "_have").persist()
+        try:
+            def of_days(df: DataFrame, days: DataFrame) -> DataFrame:
+                return df.join(days, df["day"].eqNullSafe(days["_day"]) & df["msm_id"].eqNullSafe(days["_msm"]), "left_semi")
+
+            todo, partly = of_days(rows, state.where("_have is null")), state.where("_have < _want")
+            if not partly.isEmpty():
+                numbered = _copies_numbered(of_days(rows, partly), rows.columns)
+                there = _copies_numbered(of_days(stored, partly), rows.columns).select(
+                    F.col("day").alias("_day"), F.col("msm_id").alias("_msm"), F.col("_row").alias("_old"), F.col("_copy").alias("_nth"))
+                found = (numbered["day"].eqNullSafe(there["_day"]) & numbered["msm_id"].eqNullSafe(there["_msm"])
+                         & (numbered["_row"] == there["_old"]) & (numbered["_copy"] == there["_nth"]))
+                todo = todo.unionByName(numbered.join(there, found, "left_anti").drop("_row", "_copy"))
+            _append(todo, root)
+        finally:
+            state.unpersist()
+    else:
+        _append(todo, root)
+
+
+def _append(rows: DataFrame, root: str) -> None:
+    rows.hint("rebalance", *FOLDERS).write.mode("append").partitionBy(*FOLDERS).parquet(root)
+
+
+def read_days(archive: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of an archive's measurement-days that ``wanted`` lists as ``msm_id, day, requests``, with ``requests`` added.
+
+    Only the folders of these days are opened. ``wanted`` should be a stored
+    table, whose size Spark knows: while it is small enough to broadcast, its
+    values choose the folders when the job runs. Beyond that its first and
+    last day still bound what is read.
     """
-    day = utc_date(F.col("timestamp"))
-    rows = (results.withColumn("day", day).withColumn("year", F.year(day)).withColumn("month", F.month(day)))
-    stored = in_day_range(stored_partitions(spark, root), rows)
-    known = rows["day"].eqNullSafe(stored["day"]) & rows["msm_id"].eqNullSafe(stored["msm_id"])
-    todo = rows.join(stored, known, "left_anti")
-    folders = ["year", "month", "day", "msm_id"]
-    todo.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(root)
+    # Spark chooses folders by the values of each join key on its own, so day and measurement make up one key. It does
+    # so only if the other side is filtered.
+    listed = wanted.where(F.col("requests") > 0).select(F.col("day").alias("_day"), F.col("msm_id").alias("_msm"), "requests")
+    same = F.concat_ws("/", archive["day"], archive["msm_id"]) == F.concat_ws("/", "_day", "_msm")
+    return in_day_range(archive, wanted).join(listed, same).drop("_day", "_msm")
+
+
+def requested_days(plan: DataFrame) -> DataFrame:
+    """Each planned measurement-day with the number of distinct requests that plan it."""
+    return _requests_per_day(planned_days(plan))
+
+
+def day_contents(rows: DataFrame) -> DataFrame:
+    """What each measurement-day read by :func:`read_days` holds: results, probes and the time they span."""
+    # Counted per probe first, so a very large measurement-day is reduced where it is read.
+    per_probe = rows.groupBy("msm_id", "day", "requests", "prb_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    return per_probe.groupBy("msm_id", "day", "requests").agg(
+        F.sum("_n").alias("results"), F.count("prb_id").alias("probes"),
+        F.min("_first").alias("first_timestamp"), F.max("_last").alias("last_timestamp"))

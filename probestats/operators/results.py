@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,20 @@ def measurements_of_types(measurements: DataFrame, types: list[str]) -> DataFram
     return measurements.where(F.col("type.name").isin(types)).select("msm_id").distinct()
 
 
-def filter_window(results: DataFrame, start: int, stop: int, ids: DataFrame | None = None) -> DataFrame:
+def filter_window(results: DataFrame, start: int, stop: int, ids: DataFrame | None = None,
+                  day_column: str | None = None, days_late: int = 0) -> DataFrame:
     """Results with ``start <= timestamp <= stop`` (both ends inclusive), optionally of given ids.
 
     The range predicate reaches the Parquet scan; the id set is a semi join,
-    broadcast only when it is provably small.
+    broadcast only when it is provably small. In a dated archive name its
+    ``day_column``, so only the folders of the window's days are read. Where
+    late results sit in the folder of a later day, ``days_late`` says how
+    many days later at most.
     """
     out = results.where(F.col("timestamp").between(F.lit(start), F.lit(stop)))
+    if day_column is not None:
+        first, last = (dt.date(1970, 1, 1) + dt.timedelta(days=second // 86400) for second in (start, stop))
+        out = out.where(F.col(day_column).between(F.lit(first), F.lit(last + dt.timedelta(days=days_late))))
     if ids is not None:
         out = out.join(bounded_broadcast(ids), "msm_id", "left_semi")
     return out

@@ -6,11 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from probestats.functions.timeutil import archive_day, archive_msm_id
 from probestats.operators import archive as ops
+from probestats.operators.results import RAW_FOR_CANONICAL
+from probestats.session import unique_subdir
 from probestats.sources.lines import parse_lines, result_rows, unreadable_lines
-from probestats.sources.tables import read_results, read_table
+from probestats.sources.sinks import write_parquet
+from probestats.sources.tables import read_if_written, read_results, read_table
 
 # Reference date of the planning jobs: an open range ends the day before it.
 AS_OF = dt.date(2025, 3, 16)
@@ -50,6 +53,30 @@ def missing_archive_days(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
                             read_table(spark, root, "measurements"))
 
 
+def archive_results_by_day(spark: SparkSession, root: str, archive_path: str) -> None:
+    """Store all results in an archive laid out by the day and measurement of the file that brought them.
+
+    Late results stay with their file. A repeated run adds what is new or was not completed.
+    """
+    rows = read_results(spark, root, RAW_FOR_CANONICAL).withColumn("msm_id", archive_msm_id(F.col("file_name")))
+    ops.write_archive(spark, rows, archive_path, archive_day(F.col("file_name")))
+
+
+def requested_archive_days(spark: SparkSession, root: str, archive_path: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """What the archive holds for each requested measurement-day: results, probes and time span.
+
+    Reads only the folders of the requested days. With :func:`missing_archive_days` every planned measurement-day is
+    accounted for. ``archive_path`` names the archive, which is brought up to date first; without one it is built in
+    the shared intermediate folder.
+    """
+    archive_path = archive_path or unique_subdir(spark, "results-by-day")
+    archive_results_by_day(spark, root, archive_path)
+    plan_path = unique_subdir(spark, "requested-days")
+    write_parquet(ops.requested_days(backfill_plan(spark, root, as_of)), plan_path)
+    found = ops.read_days(spark.read.parquet(archive_path), spark.read.parquet(plan_path))
+    return ops.day_contents(found).select("msm_id", "day", "requests", "results", "probes", "first_timestamp", "last_timestamp")
+
+
 def merge_summary_cache(spark: SparkSession, root: str) -> DataFrame:
     """The summary cache after upserting the fetched summaries."""
     return ops.merge_summaries(read_table(spark, root, "measurements"), read_table(spark, root, "summary_updates"))
@@ -68,10 +95,8 @@ def write_summary_cache(spark: SparkSession, merged: DataFrame, path: str) -> in
     A version becomes visible only when its write commits, so readers see
     either the old cache or the whole new one; earlier versions are kept.
     """
-    try:
-        current = spark.read.parquet(path).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        current = None
+    written = read_if_written(spark, path)
+    current = None if written is None else written.agg(F.max("version")).first()[0]
     version = 0 if current is None else current + 1
     merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
     return version
@@ -157,6 +182,18 @@ FROM t LEFT JOIN measurements m ON t.msm_id = m.msm_id GROUP BY t.msm_id, t.day,
 _SUMMARY_COLS = ("msm_id, type.name AS type, af, dst_name, dst_addr, description, interval, packets, query_argument, "
                  "query_type, query_class, start_time, stop_time, status.name AS status")
 
+REQUESTED_ARCHIVE_DAYS_SQL = f"""
+WITH p AS (SELECT msm_id, CAST(make_timestamp(window_start * 1000000) AS DATE) AS day, COUNT(DISTINCT request_id) AS requests
+           FROM ({BACKFILL_PLAN_SQL}) GROUP BY ALL),
+r AS (SELECT prb_id, timestamp, CAST(regexp_extract(file_name, '(\\d+)$', 1) AS BIGINT) AS msm_id,
+             CAST(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})_daily\\.[^./]+\\.\\d+$', 1) AS DATE) AS day
+      FROM (SELECT prb_id, timestamp, file_name FROM ping_results UNION ALL SELECT prb_id, timestamp, file_name FROM dns_results
+            UNION ALL SELECT prb_id, timestamp, file_name FROM traceroute_results))
+SELECT p.msm_id, p.day, p.requests, COUNT(*) AS results, COUNT(DISTINCT prb_id) AS probes,
+       MIN(timestamp) AS first_timestamp, MAX(timestamp) AS last_timestamp
+FROM p JOIN r ON p.msm_id = r.msm_id AND p.day = r.day GROUP BY p.msm_id, p.day, p.requests
+"""
+
 MERGE_SUMMARY_CACHE_SQL = f"""
 WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msm_id ORDER BY fetched_at DESC) AS rn
                           FROM summary_updates) WHERE rn = 1)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probestats.operators import failures as ops
+from probestats.session import unique_subdir
 from probestats.sources.schemas import RESULT_TABLES
+from probestats.sources.sinks import write_parquet
 from probestats.sources.tables import read_results, read_table
 
 FLAG_INPUT = ["msm_id", "prb_id", "timestamp", "type", "from", "sent", "rcvd"]
@@ -56,15 +58,21 @@ def count_keyed_failures(spark: SparkSession, keyed_path: str) -> DataFrame:
     return ops.count_per_probe_second(spark.read.parquet(keyed_path))
 
 
+def write_probe_second_counts(spark: SparkSession, keyed_path: str, out: str) -> None:
+    """Run the counting stage over a stored keyed data set and store the counts."""
+    write_parquet(count_keyed_failures(spark, keyed_path), out)
+
+
 def results_per_probe_second(spark: SparkSession, root: str) -> DataFrame:
     """Number of results per probe and second, any type (NULL is a value of its own).
 
-    Counts the typed columns directly; ``write_keyed_failures`` and
-    ``count_keyed_failures`` run the same count as two stages through a
-    stored keyed data set, with the same result.
+    Runs both stages of the failure analysis: the keyed data set is stored
+    first, then counted, and the stored counts are returned.
     """
-    rows = read_results(spark, root, ["prb_id", "timestamp"])
-    return rows.groupBy("prb_id", "timestamp").agg(F.count(F.lit(1)).alias("results"))
+    keyed_path, out = unique_subdir(spark, "keyed-results"), unique_subdir(spark, "probe-second-counts")
+    write_parquet(failure_keyed_by_probe_time(spark, root), keyed_path)
+    write_probe_second_counts(spark, keyed_path, out)
+    return spark.read.parquet(out)
 
 
 def probe_keyed_results(spark: SparkSession, root: str) -> DataFrame:

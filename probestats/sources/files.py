@@ -99,6 +99,16 @@ PROFILE_SCHEMA = T.StructType([
 ])
 
 
-def read_profiles(spark: SparkSession, path: str, schema: T.StructType = PROFILE_SCHEMA) -> DataFrame:
-    """Saved activity profiles (one JSON object per key) for later analysis."""
-    return spark.read.schema(schema).json(path)
+def read_profiles(spark: SparkSession, path: str, schema: T.StructType = PROFILE_SCHEMA, keyed: bool = False) -> DataFrame:
+    """Saved activity profiles for later analysis.
+
+    Files hold one JSON object per line, or with ``keyed`` one object each,
+    whose keys are the values of the schema's first field. A keyed file is
+    read as a whole by one task.
+    """
+    if not keyed:
+        return spark.read.schema(schema).json(path)
+    key, *others = schema.fields
+    entries = (spark.read.text(path, wholetext=True)
+               .select(F.explode(F.from_json("value", T.MapType(T.StringType(), T.StructType(others)))).alias("_key", "_profile")))
+    return entries.select(F.col("_key").try_cast(key.dataType).alias(key.name), "_profile.*")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from probestats.sources.tables import read_if_written
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -34,60 +35,22 @@ def start_versioned(aggregated: DataFrame, table_path: str, checkpoint_path: str
     return writer.start()
 
 
-def _snapshots(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
-    try:
-        return spark.read.parquet(_snapshots(table_path)).agg(F.max("upto")).first()[0]
-    except AnalysisException:
-        return None
-
-
 def read_current(spark: SparkSession, table_path: str, keys: list[str], values: list[str],
                  schema: str | None = None) -> DataFrame:
     """The newest version of every key (NULL keys included).
 
     With a ``schema`` for keys and values, a table that no batch has written yet is an empty one.
-
-    When a snapshot exists, only the snapshot and the batches written after
-    it are read (the batch filter prunes older partitions).
     """
-    try:
-        versions = spark.read.parquet(table_path).select(*keys, *values, "batch_id")
-    except AnalysisException:
+    versions = read_if_written(spark, table_path)
+    if versions is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no batch has been written to {table_path}")
         return spark.createDataFrame([], schema)
-    upto = _latest_snapshot(spark, table_path)
-    if upto is not None:
-        snapshot = (spark.read.parquet(_snapshots(table_path)).where(F.col("upto") == upto)
-                    .select(*keys, *values, F.col("upto").cast("bigint").alias("batch_id")))
-        versions = snapshot.unionByName(versions.where(F.col("batch_id") > upto))
     latest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def compact(spark: SparkSession, table_path: str, keys: list[str], values: list[str]) -> int | None:
-    """Write the current table as a snapshot up to the newest batch, so later reads skip older batches.
-
-    Snapshots go to a sibling folder, one per batch id; an existing snapshot
-    is kept as it is and nothing is deleted. Returns the batch id covered.
-    """
-    try:
-        upto = spark.read.parquet(table_path).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        return None
-    if upto is None or upto == _latest_snapshot(spark, table_path):
-        return upto
-    current = read_current(spark, table_path, keys, values)
-    current.withColumn("upto", F.lit(upto).cast("bigint")).write.mode("append").partitionBy("upto").parquet(
-        _snapshots(table_path))
-    return upto
-
-
 def table_glob(root: str, name: str) -> str:
     """A path pattern that matches exactly the table ``name`` below ``root``.
 

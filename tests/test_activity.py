@@ -49,3 +49,13 @@ def test_profile_save_round_trip(spark, sf_tiny, scratch):
     header = spark.read.option("header", "true").csv(f"{scratch}/csv").columns
     assert header == ["probe_id", "ping", "dns", "traceroute", "num_targets", "targets_list",
                       "num_origins", "origins_list"]
+
+
+def test_profiles_keyed_by_probe_are_read_back(spark, scratch):
+    """One object per file, as made up here, and a key that is no probe id."""
+    from probestats.sources.files import read_profiles
+
+    text = '{"7": {"ping": 3, "origins": {"10.0.0.1": 3}}, "8": {"dns": 1, "num_origins": 2},\n "none": {"ping": 4}}'
+    spark.createDataFrame([(text,)], "value string").write.text(f"{scratch}/keyed")
+    back = {r.probe_id: r for r in read_profiles(spark, f"{scratch}/keyed", keyed=True).collect()}
+    assert (back[7].ping, back[7].origins, back[8].dns, back[8].num_origins, back[None].ping) == (3, {"10.0.0.1": 3}, 1, 2, 4)

@@ -1,9 +1,11 @@
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from probestats.operators import archive as ops
+from probestats.operators.results import filter_window
 from probestats.plans import archive
 from probestats.sources.lines import parse_lines, result_rows, unreadable_lines
 from tests.oracle import assert_matches
@@ -14,6 +16,7 @@ CASES = [
     (archive.clamp_to_lifetime, archive.CLAMP_TO_LIFETIME_SQL),
     (archive.backfill_plan, archive.BACKFILL_PLAN_SQL),
     (archive.missing_archive_days, archive.MISSING_ARCHIVE_DAYS_SQL),
+    (archive.requested_archive_days, archive.REQUESTED_ARCHIVE_DAYS_SQL),
     (archive.merge_summary_cache, archive.MERGE_SUMMARY_CACHE_SQL),
     (archive.parse_result_lines, archive.PARSE_RESULT_LINES_SQL),
     (archive.archive_daily_ingest, archive.ARCHIVE_DAILY_INGEST_SQL),
@@ -163,3 +166,51 @@ def test_existing_archive_is_pruned_to_touched_days(spark, scratch):
         pruned.explain()
     scan = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line][0]
     assert "2025-03-02" in scan and "2025-03-03" not in scan
+
+
+def _archived(spark, rows, out):
+    """Store made-up results ``file_name, msm_id, timestamp, avg`` by the day in the file name."""
+    results = spark.createDataFrame(rows, "day_text string, msm_id bigint, timestamp bigint, avg double")
+    ops.write_archive(spark, results, out, F.col("day_text").cast("date"))
+    return sorted((r.day_text, r.msm_id, r.timestamp, r.avg) for r in spark.read.parquet(out).collect())
+
+
+def test_rerun_completes_a_partly_written_day(spark, scratch):
+    out = f"{scratch}/archive"
+    rows = [("2025-03-02", 1, 5, 1.0), ("2025-03-02", 1, 5, 1.0), ("2025-03-02", 1, 6, None), ("2025-03-02", 2, 7, 2.0),
+            ("2025-03-03", 1, 8, 3.0)]
+    # A write that stopped after one of two equal rows of a day, and before another day.
+    assert _archived(spark, rows[:1] + rows[3:4], out) == rows[:1] + rows[3:4]
+    for _ in range(2):
+        assert _archived(spark, rows, out) == sorted(rows, key=str)
+
+
+def test_only_requested_folders_are_read(spark, scratch):
+    out = f"{scratch}/archive"
+    rows = [(f"2025-03-{d:02}", m, 1741000000 + d, 1.0) for d in range(1, 6) for m in (1, 2, 3)]
+    _archived(spark, rows, out)
+    # Damage every file outside the wanted folders: reading any of them would fail.
+    wanted = {("2025-03-01", 2), ("2025-03-04", 1)}
+    for path in pathlib.Path(out).rglob("*.parquet"):
+        if (path.parents[1].name[4:], int(path.parent.name[7:])) not in wanted:
+            path.write_bytes(b"?" * path.stat().st_size)
+            path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    spark.createDataFrame([(m, d, 1) for d, m in wanted], "msm_id bigint, day string, requests bigint").withColumn(
+        "day", F.col("day").cast("date")).write.parquet(f"{scratch}/wanted")
+    schema = "day_text string, timestamp bigint, avg double, year int, month int, day date, msm_id bigint"
+    found = ops.read_days(spark.read.schema(schema).parquet(out), spark.read.parquet(f"{scratch}/wanted"))
+    assert {(r.day_text, r.msm_id) for r in found.collect()} == wanted
+
+
+def test_window_reads_only_its_day_folders(spark, scratch):
+    out = f"{scratch}/archive"
+    first = 1740787200  # 2025-03-01 00:00 UTC
+    rows = [(f"2025-03-{d:02}", 1, first + (d - 1) * 86400 - late, 1.0) for d in range(1, 6) for late in (0, 5)]
+    _archived(spark, rows, out)
+    table = spark.read.parquet(out)
+    start, stop = first + 86400, first + 2 * 86400 - 1
+    on_time = filter_window(table, start, stop, day_column="day")
+    assert on_time.count() == 1 and filter_window(table, start, stop, day_column="day", days_late=1).count() == 2
+    scan = on_time._jdf.queryExecution().executedPlan().toString()
+    filters = scan[scan.index("PartitionFilters"):scan.index("PushedFilters")]
+    assert "2025-03-02" in filters and "2025-03-03" not in filters

@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from probestats.operators import broadband as bb
 from probestats.operators import geo as geo_ops
 from probestats.plans import broadband, geo
+from probestats.sources.schemas import GEO_RANGES
 from tests.oracle import assert_matches
 
 CASES = [
@@ -81,3 +83,24 @@ def test_broadband_hours_are_utc_in_any_session_zone(spark, odd_dir):
             assert rows() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lookup_equals_comparing_all_with_overlapping_ranges(spark):
+    """Made-up ranges that overlap, nest, repeat a start and cross /16 bounds, against every range for every address."""
+    rng = random.Random(3)
+    top = 4 * 65536
+    ranges = [(a := rng.randrange(top), min(top, a + rng.choice([0, 5, 300, 20_000, 90_000])), f"c{i}") for i in range(60)]
+    ranges += [(ranges[0][0], ranges[0][1] + 7, "same start"), (9, 3, "inverted")]
+    numbers = [rng.randrange(top + 100) for _ in range(400)] + [b for a, b, _ in ranges] + [a for a, _, _ in ranges]
+    fields = [F.lit(None).cast(GEO_RANGES[f].dataType).alias(f) for f in geo_ops.LOCATION_FIELDS if f != "cc"]
+    table = spark.createDataFrame(ranges, "ip_start bigint, ip_end bigint, cc string").select("*", *fields)
+    dotted = {".".join(str(n >> s & 255) for s in (24, 16, 8, 0)): n for n in numbers}
+    origins = spark.createDataFrame([(o,) for o in [*dotted, *dotted, "x", "1.2.3", None]], "origin string")
+    want = {}
+    for origin, n in dotted.items():
+        open_ranges = [(a, -b, c) for a, b, c in ranges if a <= n <= b]
+        if open_ranges:
+            want[origin] = max(open_ranges)[2]
+    got = geo_ops.locate_origins(origins, table).collect()
+    assert len(got) == len(want) and {r.origin: r.cc for r in got} == want
+    assert geo_ops.locate_origins(origins, table.limit(0)).collect() == []

@@ -43,6 +43,8 @@ def test_two_stage_failure_analysis_round_trip(spark, sf_small, scratch):
     staged = failures.count_keyed_failures(spark, out)
     direct = failures.results_per_probe_second(spark, sf_small)
     assert sorted(staged.collect(), key=str) == sorted(direct.collect(), key=str)
+    failures.write_probe_second_counts(spark, out, f"{scratch}/counts")
+    assert sorted(spark.read.parquet(f"{scratch}/counts").collect(), key=str) == sorted(staged.collect(), key=str)
     total = staged.agg(F.sum("results")).first()[0]
     rows = sum(spark.read.parquet(f"{sf_small}/{t}.parquet").count()
                for t in ("ping_results", "dns_results", "traceroute_results"))

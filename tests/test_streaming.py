@@ -85,22 +85,3 @@ def test_archive_stream_survives_restart_and_relanding(spark, sf_small, scratch)
 def test_hourly_failures_match_sql(spark, sf_tiny):
     from tests.oracle import assert_matches
     assert_matches(streaming.streaming_hourly_failures(spark, sf_tiny), sf_tiny, streaming.STREAMING_HOURLY_FAILURES_SQL)
-
-
-def test_compaction_keeps_the_current_table(spark, sf_small, scratch):
-    from probestats.streaming.versioned import compact
-    parts = _land(spark, sf_small, "ping_results", f"{scratch}/parts", 3, PING_RESULT, ["prb_id", "timestamp"])
-    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
-    _move_in(spark, parts[0], landing, PING_RESULT, 0)
-    _move_in(spark, parts[1], landing, PING_RESULT, 1)
-    jobs.start_origin_loss(spark, f"{landing}/*", table, ckpt, max_files=1).awaitTermination()
-    keys, values = ["origin"], ["sent_total", "received_total"]
-    first = compact(spark, table, keys, values)
-    assert first is not None and compact(spark, table, keys, values) == first
-    _move_in(spark, parts[2], landing, PING_RESULT, 2)
-    jobs.start_origin_loss(spark, f"{landing}/*", table, ckpt, max_files=1).awaitTermination()
-    assert normalized(jobs.current_origin_loss(spark, table).collect()) == \
-        normalized(loss.origin_loss_report(spark, sf_small).collect())
-    compact(spark, table, keys, values)
-    assert normalized(jobs.current_origin_loss(spark, table).collect()) == \
-        normalized(loss.origin_loss_report(spark, sf_small).collect())
