@@ -11,7 +11,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from probestats.functions.dns_names import class_name, type_name
 from probestats.functions.timeutil import hour_start_ts
 from probestats.functions import dns_wire
 from probestats.functions.dns_wire import decode_base64_message
+from probestats.operators.medians import value_stats
 from probestats.operators.partitioning import spread_for_python
 
 # Ship the decoder to Python workers by value, so executors need no installed copy of this package.
@@ -72,15 +73,15 @@ def responses(dns: DataFrame) -> DataFrame:
         F.size(F.col("r.result.answers")).alias("summary_answers"))
 
 
-def messages(resp: DataFrame) -> DataFrame:
-    """One decoded row per non-NULL buffer: kind 'query' for qbuf, 'answer' for abuf."""
+def messages(resp: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One decoded row per non-NULL buffer: kind 'query' for qbuf, 'answer' for abuf; ``carry`` names further columns to keep."""
     buffers = F.array(F.struct(F.lit("query").alias("kind"), F.col("qbuf").alias("buf")),
                       F.struct(F.lit("answer").alias("kind"), F.col("abuf").alias("buf")))
-    x = (resp.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "summary_answers",
+    x = (resp.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "summary_answers", *carry,
                      F.inline(buffers))
          .where(F.col("buf").isNotNull()))
     x = spread_for_python(x)
-    return x.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind", "summary_answers",
+    return x.select("msm_id", "prb_id", "timestamp", "file_name", "response_index", "kind", "summary_answers", *carry,
                     decode_buffers(F.col("buf")).alias("m"))
 
 
@@ -108,6 +109,36 @@ def records(msgs: DataFrame) -> DataFrame:
                     type_name(F.col("type_code")).alias("type"), "class_code", "ttl", "data")
 
 
+TXT = 16  # record type code
+
+
+def named_instances(resp: DataFrame) -> DataFrame:
+    """``msm_id, prb_id, response_time, instance`` of each response for each instance named in its TXT answers."""
+    txt = F.filter("m.records", lambda r: (r["section"] == "answer") & (r["type_code"] == TXT))
+    # As in questions(), only the outer generator's output is filtered, so messages are decoded once.
+    return (messages(resp.withColumn("qbuf", F.lit(None).cast("string")), ("response_time",))
+            .select("msm_id", "prb_id", "response_time",
+                    F.explode_outer(F.array_distinct(F.transform(txt, lambda r: r["data"]))).alias("instance"))
+            .where(F.col("instance").isNotNull()))
+
+
+def instance_catchment(named: DataFrame) -> DataFrame:
+    """Per measurement and instance: responses, probes, probes that saw no other instance, and median response time.
+
+    A probe is exclusive to an instance if the pair is the only one of its
+    measurement and probe. That is seen from the counted pairs, so neither a
+    probe's instances nor an instance's probes are ever collected.
+    """
+    per_probe = named.groupBy("msm_id", "prb_id", "instance").agg(F.count(F.lit(1)).alias("_n"))
+    only = F.count(F.lit(1)).over(Window.partitionBy("msm_id", "prb_id")) == 1
+    seen = per_probe.withColumn("_only", only & F.col("prb_id").isNotNull()).groupBy("msm_id", "instance").agg(
+        F.sum("_n").alias("responses"), F.count("prb_id").alias("probes"), F.count_if("_only").alias("sole_probes"))
+    times = value_stats(named, ["msm_id", "instance"], "response_time").select(
+        F.col("msm_id").alias("_msm"), F.col("instance").alias("_instance"), F.col("median").alias("median_response_ms"))
+    same = F.col("msm_id").eqNullSafe(F.col("_msm")) & (F.col("instance") == F.col("_instance"))
+    return seen.join(times, same, "left").drop("_msm", "_instance")
+
+
 def rcode_counts(msgs: DataFrame) -> DataFrame:
     """Answer messages per measurement and response code, and those carrying answers."""
     answers = msgs.where(F.col("kind") == "answer")

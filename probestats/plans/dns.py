@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probestats.operators import dns as ops
+from probestats.session import ensure_checkpoint_dir
 from probestats.sources.sinks import write_csv
 from probestats.sources.tables import read_table
 
@@ -43,18 +44,30 @@ def dns_records(spark: SparkSession, root: str) -> DataFrame:
     return ops.records(_messages(spark, root))
 
 
-def dns_qtype_export(spark: SparkSession, root: str) -> DataFrame:
-    """File, measurement and query type of every question in every answer message."""
-    qs = ops.questions(_messages(spark, root)).where(F.col("kind") == "answer")
+def as_qtype_table(messages: DataFrame) -> DataFrame:
+    """The columns of the query-type export: one row per question in an answer message."""
+    qs = ops.questions(messages).where(F.col("kind") == "answer")
     return qs.select(F.col("file_name").alias("Filename"), F.col("msm_id").alias("Measurement_ID"),
                      F.col("qtype").alias("Qtype"))
 
 
+def dns_qtype_export(spark: SparkSession, root: str) -> DataFrame:
+    """File, measurement and query type of every question in every answer message."""
+    return as_qtype_table(_messages(spark, root))
+
+
 def save_qtype_export(spark: SparkSession, root: str, out: str) -> None:
     """Write the query-type export as CSV with header Filename, Measurement_ID, Qtype."""
     write_csv(dns_qtype_export(spark, root), out)
 
 
+def dns_instance_catchment(spark: SparkSession, root: str) -> DataFrame:
+    """Which server instance answers which probes, from the instance names that servers give in TXT answers."""
+    ensure_checkpoint_dir(spark)
+    # Decoding is the costly part, and the catchments read its result several times.
+    return ops.instance_catchment(ops.named_instances(_responses(spark, root)).checkpoint())
+
+
 def dns_rcode_by_measurement(spark: SparkSession, root: str) -> DataFrame:
     """Answer messages per measurement and response code."""
     return ops.rcode_counts(_messages(spark, root))

@@ -28,6 +28,16 @@ def ping_packets(spark: SparkSession, root: str) -> DataFrame:
     return ops.ping_packets(read_table(spark, root, "ping_results"))
 
 
+def as_ping_table(pings: DataFrame) -> DataFrame:
+    """The columns of the ping export, of pings with their summary attached."""
+    return pings.select(F.col("file_name").alias("Filename"), F.col("msm_id").alias("Measurement_ID"),
+                        F.col("prb_id").alias("Probe_ID"), F.col("timestamp").alias("Timestamp"),
+                        F.col("summary_target").alias("Target"),
+                        loss_rate(F.col("sent"), F.col("rcvd")).alias("Loss_rate"),
+                        F.col("sent").alias("Packets_sent"), F.col("rcvd").alias("Packets_received"),
+                        clean_rtt(F.col("avg")).alias("RTT_avg"))
+
+
 def ping_table_export(spark: SparkSession, root: str, probe_id: int | None = None) -> DataFrame:
     """The ping export: one row per ping with file, ids, time, target, loss rate, counters and RTT.
 
@@ -39,13 +49,7 @@ def ping_table_export(spark: SparkSession, root: str, probe_id: int | None = Non
     if probe_id is not None:
         pings = pings.where(F.col("prb_id") == F.lit(probe_id))
     joined = attach_summary(pings, read_table(spark, root, "measurements"))
-    return (joined.where(F.coalesce("summary_type", "type") == "ping")
-            .select(F.col("file_name").alias("Filename"), F.col("msm_id").alias("Measurement_ID"),
-                    F.col("prb_id").alias("Probe_ID"), F.col("timestamp").alias("Timestamp"),
-                    F.col("summary_target").alias("Target"),
-                    loss_rate(F.col("sent"), F.col("rcvd")).alias("Loss_rate"),
-                    F.col("sent").alias("Packets_sent"), F.col("rcvd").alias("Packets_received"),
-                    clean_rtt(F.col("avg")).alias("RTT_avg")))
+    return as_ping_table(joined.where(F.coalesce("summary_type", "type") == "ping"))
 
 
 def save_ping_table(spark: SparkSession, root: str, out: str, probe_id: int | None = None) -> None:

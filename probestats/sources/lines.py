@@ -62,6 +62,17 @@ def parse_lines(lines: DataFrame, schema: T.StructType = LINE_FIELDS) -> DataFra
              .drop(*levels))
 
 
+def _typed_fields(schema: T.StructType, rename_origin: bool) -> Column:
+    """The typed line fields as one struct."""
+    def value(field: T.StructField) -> Column:
+        found = F.col(f"_fields.`{field.name}`")
+        if isinstance(field.dataType, T.StringType) and field.name not in NESTED_FIELDS:  # from_json would turn a number or object into its text
+            return F.when(F.schema_of_variant(F.col(f"_kinds.`{field.name}`")) == "STRING", found)
+        return found
+
+    return F.struct(*[value(f).alias("origin" if rename_origin and f.name == "from" else f.name) for f in schema.fields])
+
+
 def result_rows(parsed: DataFrame, carry: tuple[str, ...] = (), schema: T.StructType = LINE_FIELDS,
                 rename_origin: bool = True) -> DataFrame:
     """Typed rows of the lines that yield a JSON object, plus the ``carry`` columns.
@@ -70,17 +81,17 @@ def result_rows(parsed: DataFrame, carry: tuple[str, ...] = (), schema: T.Struct
     a filter, which the optimizer would rewrite in terms of the whole
     unwrapping chain, it reads the object column computed once per line.
     """
-    def value(field: T.StructField) -> Column:
-        found = F.col(f"_fields.`{field.name}`")
-        if isinstance(field.dataType, T.StringType) and field.name not in NESTED_FIELDS:  # from_json would turn a number or object into its text
-            return F.when(F.schema_of_variant(F.col(f"_kinds.`{field.name}`")) == "STRING", found)
-        return found
-
-    fields = [value(f).alias("origin" if rename_origin and f.name == "from" else f.name) for f in schema.fields]
-    one = F.when(F.col("_object").isNotNull(), F.array(F.struct(*fields)))
+    one = F.when(F.col("_object").isNotNull(), F.array(_typed_fields(schema, rename_origin)))
     return parsed.select("file_name", "line_no", *carry, F.inline(one))
 
 
+def judged_lines(parsed: DataFrame, schema: T.StructType = LINE_FIELDS) -> DataFrame:
+    """Every line once: its typed fields in ``result``, or its text in ``unreadable``; an empty line has neither."""
+    readable = F.col("_object").isNotNull()
+    return parsed.select("file_name", "line_no", F.when(readable, _typed_fields(schema, False)).alias("result"),
+                         F.when(~readable & ~F.col("_blank"), F.col("line")).alias("unreadable"))
+
+
 def unreadable_lines(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Non-empty lines that never yield an object, kept for inspection."""
     bad = F.when(F.col("_object").isNull() & ~F.col("_blank"), F.array(F.col("line")))

@@ -61,6 +61,12 @@ LINE_FIELDS = _struct(
     ("af", I), ("sent", L), ("rcvd", L),
 )
 
+# Fields of a raw line that the ping table and the DNS query types are made of; nested ones stay JSON text.
+EXPORT_FIELDS = _struct(
+    ("msm_id", L), ("prb_id", L), ("timestamp", L), ("type", S), ("sent", L), ("rcvd", L), ("avg", D),
+    ("result", S), ("resultset", S),
+)
+
 RESULT_LINES = _struct(("file_name", S), ("line_no", L), ("line", S), ("landed_at", T.TimestampNTZType()))
 
 SUMMARY_FIELDS = (

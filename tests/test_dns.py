@@ -160,3 +160,38 @@ def test_record_data_ends_within_the_record():
     assert message["decode_error"] == "truncated" and message["records"] == []
     whole = decode_message(header[:7] + b"\x01" + header[8:] + record + b"\x03\x01b\x00")
     assert whole["decode_error"] is None and whole["records"][0]["data"] == "b"
+
+
+def test_catchment_of_made_up_instances(spark):
+    """Responses of three probes; "b" alone is seen by probe 3, one response names an instance twice, one names two."""
+    def answer(*names, section="an", rtype=16):
+        records = [rr(b"\xc0\x0c", rtype, 3, 0, bytes([len(n)]) + n.encode()) for n in names]
+        return base64.b64encode(message([("id.server", 16, 3)], **{section: records})).decode()
+
+    rows = [(1, 1, 5.0, answer("a", "a")), (1, 1, 6.0, answer("b")), (1, 2, 8.0, answer("a")), (1, 2, 8.0, answer("a")), (1, None, None, answer("a")),
+            (1, 3, 2.0, answer("b")), (2, 3, None, answer("a", "b")), (1, 4, 1.0, answer("x", section="ns")), (1, 4, 1.0, answer("abcd", rtype=1)),
+            (1, 5, 1.0, "no base64!"), (1, 5, 1.0, None)]
+    responses = spark.createDataFrame([(m, p, 0, "f", 0, 0, t, None, a) for m, p, t, a in rows], (
+        "msm_id long, prb_id long, timestamp long, file_name string, response_index int, summary_answers int, response_time double, qbuf string, abuf string"))
+    got = ops.instance_catchment(ops.named_instances(responses)).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 4, 2, 1, 8.0), (1, "b", 2, 2, 1, 4.0), (2, "a", 1, 1, 0, None), (2, "b", 1, 1, 0, None)]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_catchment_equals_a_plain_count(spark, request, which):
+    root = request.getfixturevalue(which)
+    seen, probes, alone = {}, {}, {}
+    for r in dns.dns_responses(spark, root).collect():
+        records = (decode_base64_message(r.abuf) or {}).get("records") or []
+        for instance in {x["data"] for x in records if x["section"] == "answer" and x["type_code"] == 16}:
+            seen.setdefault((r.msm_id, instance), []).append(r.response_time)
+            if r.prb_id is not None:
+                probes.setdefault((r.msm_id, instance), set()).add(r.prb_id)
+                alone.setdefault((r.msm_id, r.prb_id), set()).add(instance)
+    want = {}
+    for (msm, instance), times in seen.items():
+        held, timed = probes.get((msm, instance), set()), [t for t in times if t is not None]
+        want[msm, instance] = (len(times), len(held), sum(alone[msm, p] == {instance} for p in held), float(np.median(timed)) if timed else None)
+    got = {(r.msm_id, r.instance): tuple(r)[2:] for r in dns.dns_instance_catchment(spark, root).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    assert all(got[k][:3] == want[k][:3] and got[k][3] == pytest.approx(want[k][3]) for k in got)
