@@ -6,7 +6,7 @@ targets) the key used how often, as value-to-count maps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probestats.functions.addresses import ip_class, stack_class
@@ -164,10 +164,35 @@ def cohort_histograms(cohorts: DataFrame, bins: int = 50) -> DataFrame:
                           low.alias("bin_low"), high.alias("bin_high"), "frequency")
 
 
+def cohort_test(cohorts: DataFrame, critical: float = 1.358) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test per result type: do the counts of cohorts 1 and 2 follow different distributions?
+
+    Pairs are counted per count value first. Running totals over these values
+    then give both distribution functions side by side, so only distinct
+    counts are ordered, never the pairs. Differences are compared as whole
+    numbers, exactly. ``critical`` is 1.358 for a level of 5 percent.
+    """
+    counted = cohorts.groupBy("type", "count").agg(*[F.count_if(F.col("cohort") == c).alias(f"n{c}") for c in (1, 2)])
+    all_values = Window.partitionBy("type")
+    so_far = all_values.orderBy("count").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counted.select("type", "count", *[F.sum(f"n{c}").over(so_far).cast("decimal(19,0)").alias(f"upto{c}") for c in (1, 2)],
+                             *[F.sum(f"n{c}").over(all_values).alias(f"pairs_{c}") for c in (1, 2)])
+    apart = F.abs(F.col("upto1") * F.col("pairs_2") - F.col("upto2") * F.col("pairs_1"))
+
+    def median(cohort: int) -> Column:
+        middle = [F.floor((F.col(f"pairs_{cohort}") + step) / 2) for step in (1, 2)]  # equal for an odd number
+        return (sum(F.min(F.when(F.col(f"upto{cohort}") >= rank, F.col("count"))) for rank in middle) / 2).alias(f"median_{cohort}")
+
+    tested = (running.where("pairs_1 > 0 and pairs_2 > 0").groupBy("type", "pairs_1", "pairs_2")
+              .agg(median(1), median(2), F.max(F.struct(apart.alias("apart"), (-F.col("count")).alias("at"))).alias("widest")))
+    both = F.col("pairs_1").cast("double") * F.col("pairs_2")
+    return (tested.withColumn("statistic", F.col("widest.apart").cast("double") / both)
+            .select("type", "pairs_1", "pairs_2", "median_1", "median_2", "statistic", (-F.col("widest.at")).alias("at_count"),
+                    (F.col("statistic") > critical * F.sqrt((F.col("pairs_1") + F.col("pairs_2")) / both)).alias("differs")))
+
+
 def cohort_top_counts(cohorts: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent count values per series; ties go to the smaller value."""
-    from pyspark.sql import Window
-
     freq = cohorts.groupBy("cohort", "type", F.col("count").alias("value")).agg(
         F.count(F.lit(1)).alias("frequency"))
     w = Window.partitionBy("cohort", "type").orderBy(F.desc("frequency"), F.asc("value"))

@@ -53,6 +53,32 @@ def loss_by_isp(joined: DataFrame, hours: tuple[int, ...] | None = None) -> Data
     return grouped.select("isp", "unit_hours", "lossy_unit_hours", *loss_measures(F.col("_s"), F.col("_r")))
 
 
+LEVELS = ("all", "region", "isp", "unit")
+
+
+def loss_drilldown(joined: DataFrame) -> DataFrame:
+    """Unit-hours and loss of all units, each region, each provider in a region and each unit, in one aggregation.
+
+    Hours are summed per unit before the groups of the other levels are
+    formed. The groups of a level make up the one above exactly, so a
+    group's share is taken of the sum over its neighbours.
+    """
+    keys = ["region", "isp", "unit_id"]
+    per_unit = joined.groupBy("region", normalized_isp(F.col("isp")).alias("isp"), "unit_id").agg(
+        F.count(F.lit(1)).alias("_hours"), F.count_if(F.col("packets_lost") > 0).alias("_lossy"),
+        F.sum("packets_sent").alias("_s"), F.sum("packets_received").alias("_r"))
+    levels = per_unit.groupingSets([keys[:n] for n in range(len(LEVELS))], *keys).agg(
+        F.grouping_id().alias("_id"), F.sum("_hours").alias("unit_hours"), F.sum("_lossy").alias("lossy_unit_hours"),
+        F.sum("_s").alias("packets_sent"), (F.sum("_s") - F.sum("_r")).alias("packets_lost")).where("unit_hours > 0")
+    # Each column that a level leaves out sets one bit, from the last column on.
+    level = F.element_at(F.array(*map(F.lit, LEVELS)), -F.length(F.replace(F.bin("_id"), F.lit("0"), F.lit(""))) - 1)
+    above = Window.partitionBy("level", *[F.when(F.col("level").isin(*LEVELS[n + 2:]), F.col(keys[n])) for n in range(2)])
+    return (levels.withColumn("level", level)
+            .withColumn("share_of_lost", F.when(F.col("level") != "all", F.try_divide("packets_lost", F.sum("packets_lost").over(above))))
+            .select("level", *keys, "unit_hours", "lossy_unit_hours", "packets_sent", "packets_lost",
+                    F.try_divide("packets_lost", "packets_sent").alias("loss_rate"), "share_of_lost"))
+
+
 def isp_reliability(joined: DataFrame, failed_at: float = 0.1) -> DataFrame:
     """Availability and outages per normalized ISP name, from unit-hours with a loss rate.
 

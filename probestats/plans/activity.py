@@ -110,6 +110,11 @@ def origin_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return _cohorts(spark, root)
 
 
+def origin_cohort_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether probe-target pairs seen from two origins have other result counts than those seen from one, per type."""
+    return ops.cohort_test(_cohorts(spark, root))
+
+
 def cohort_histograms(spark: SparkSession, root: str) -> DataFrame:
     """50-bin equal-width histograms of each cohort series."""
     return ops.cohort_histograms(_cohorts(spark, root))
@@ -272,6 +277,17 @@ k AS (SELECT probe_id, target, CAST(n_origins AS INT) AS cohort, 'ping' AS type,
 
 ORIGIN_COHORTS_SQL = _COHORTS + "\nSELECT * FROM k\n"
 
+ORIGIN_COHORT_TEST_SQL = _COHORTS + """,
+t AS (SELECT type, COUNT(*) FILTER (cohort = 1) AS pairs_1, COUNT(*) FILTER (cohort = 2) AS pairs_2,
+             median(count) FILTER (cohort = 1) AS median_1, median(count) FILTER (cohort = 2) AS median_2 FROM k GROUP BY type),
+d AS (SELECT x.type, x.count, abs(COUNT(*) FILTER (k.cohort = 1) * any_value(pairs_2) - COUNT(*) FILTER (k.cohort = 2) * any_value(pairs_1)) AS apart
+      FROM (SELECT DISTINCT type, count FROM k) x JOIN k ON k.type = x.type AND k.count <= x.count JOIN t ON t.type = x.type GROUP BY ALL),
+w AS (SELECT type, MAX(apart) AS apart, arg_min(count, (-apart, count)) AS at_count FROM d GROUP BY type)
+SELECT t.type, pairs_1, pairs_2, median_1, median_2, CAST(apart AS DOUBLE) / (pairs_1 * pairs_2) AS statistic, at_count,
+       CAST(apart AS DOUBLE) / (pairs_1 * pairs_2) > 1.358 * sqrt((pairs_1 + pairs_2) / (pairs_1 * pairs_2)) AS differs
+FROM t JOIN w ON t.type = w.type WHERE pairs_1 > 0 AND pairs_2 > 0
+"""
+
 COHORT_HISTOGRAMS_SQL = _COHORTS + """,
 rg AS (SELECT cohort, type, MIN(count) AS lo, MAX(count) AS hi FROM k GROUP BY ALL),
 b AS (SELECT k.cohort, k.type, rg.lo, rg.hi,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from probestats.operators import broadband as ops
+from probestats.operators.shifts import loss_shifts
 from probestats.sources.sinks import write_parquet
 from probestats.sources.tables import read_table
 
@@ -29,6 +30,16 @@ def hourly_loss_by_isp_peak(spark: SparkSession, root: str) -> DataFrame:
     return ops.loss_by_isp(hourly_loss_with_unit_info(spark, root), ops.PEAK_HOURS)
 
 
+def broadband_loss_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Loss from all units down through region and provider to the single unit, with each group's share of the lost packets."""
+    return ops.loss_drilldown(hourly_loss_with_unit_info(spark, root))
+
+
+def broadband_loss_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When the daily loss of a broadband unit shifted, as periods of steady loss."""
+    return loss_shifts(hourly_loss(spark, root))
+
+
 def isp_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Availability, outages and the time between them per broadband provider."""
     return ops.isp_reliability(hourly_loss_with_unit_info(spark, root))
@@ -85,6 +96,22 @@ SELECT isp, unit_hours, lossy_unit_hours, packets_sent, packets_received, packet
 """
 
 
+BROADBAND_LOSS_DRILLDOWN_SQL = f"""
+WITH j AS (SELECT unit_id, region, lower(regexp_replace(isp, '^\\s+|\\s+$', '', 'g')) AS isp, packets_sent AS s, packets_lost AS l
+           FROM ({HOURLY_LOSS_WITH_UNIT_INFO_SQL})),
+a AS (SELECT COUNT(*) AS h, COUNT(*) FILTER (l > 0) AS x, SUM(s) AS s, SUM(l) AS l FROM j HAVING COUNT(*) > 0),
+r AS (SELECT region, COUNT(*) AS h, COUNT(*) FILTER (l > 0) AS x, SUM(s) AS s, SUM(l) AS l FROM j GROUP BY ALL),
+i AS (SELECT region, isp, COUNT(*) AS h, COUNT(*) FILTER (l > 0) AS x, SUM(s) AS s, SUM(l) AS l FROM j GROUP BY ALL),
+u AS (SELECT region, isp, unit_id, COUNT(*) AS h, COUNT(*) FILTER (l > 0) AS x, SUM(s) AS s, SUM(l) AS l FROM j GROUP BY ALL),
+t AS (SELECT 'all' AS level, NULL AS region, NULL AS isp, NULL AS unit_id, h, x, s, l, NULL AS above FROM a
+      UNION ALL SELECT 'region', region, NULL, NULL, r.h, r.x, r.s, r.l, a.l FROM r, a
+      UNION ALL SELECT 'isp', i.region, isp, NULL, i.h, i.x, i.s, i.l, r.l FROM i JOIN r ON i.region IS NOT DISTINCT FROM r.region
+      UNION ALL SELECT 'unit', u.region, u.isp, unit_id, u.h, u.x, u.s, u.l, i.l FROM u JOIN i
+      ON u.region IS NOT DISTINCT FROM i.region AND u.isp IS NOT DISTINCT FROM i.isp)
+SELECT level, region, isp, unit_id, h AS unit_hours, x AS lossy_unit_hours, CAST(s AS BIGINT) AS packets_sent, CAST(l AS BIGINT) AS packets_lost,
+       CAST(l AS DOUBLE) / NULLIF(s, 0) AS loss_rate, CAST(l AS DOUBLE) / NULLIF(above, 0) AS share_of_lost FROM t
+"""
+
 ISP_RELIABILITY_SQL = f"""
 WITH j AS ({HOURLY_LOSS_WITH_UNIT_INFO_SQL}),
 h AS (SELECT unit_id, hour, loss_rate >= 0.1 AS failed, lower(regexp_replace(isp, '^\\s+|\\s+$', '', 'g')) AS isp

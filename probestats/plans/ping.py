@@ -9,6 +9,7 @@ from probestats.functions.loss import loss_rate
 from probestats.functions.rtt import clean_rtt
 from probestats.functions.timeutil import utc_date
 from probestats.operators import ping as ops
+from probestats.operators import routes
 from probestats.operators import traceroute as tr
 from probestats.operators.joins import attach_summary
 from probestats.sources.sinks import write_csv
@@ -72,6 +73,11 @@ def traceroute_details(spark: SparkSession, root: str) -> DataFrame:
     return tr.traceroute_details(read_table(spark, root, "traceroute_results"))
 
 
+def route_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how far the route from each probe to each traceroute target changes."""
+    return routes.route_stability(read_table(spark, root, "traceroute_results").select("msm_id", "prb_id", "timestamp", "result"))
+
+
 def traceroute_path_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily traceroute outcome per measurement."""
     return tr.path_summary(traceroute_details(spark, root))

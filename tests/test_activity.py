@@ -14,6 +14,7 @@ CASES = [
     (activity.malformed_origins, activity.MALFORMED_ORIGINS_SQL),
     (activity.loss_by_ip_stack, activity.LOSS_BY_IP_STACK_SQL),
     (activity.origin_cohorts, activity.ORIGIN_COHORTS_SQL),
+    (activity.origin_cohort_test, activity.ORIGIN_COHORT_TEST_SQL),
     (activity.cohort_histograms, activity.COHORT_HISTOGRAMS_SQL),
     (activity.cohort_top_counts, activity.COHORT_TOP_COUNTS_SQL),
 ]

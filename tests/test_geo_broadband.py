@@ -15,6 +15,7 @@ CASES = [
     (broadband.hourly_loss_with_unit_info, broadband.HOURLY_LOSS_WITH_UNIT_INFO_SQL),
     (broadband.hourly_loss_by_isp, broadband.HOURLY_LOSS_BY_ISP_SQL),
     (broadband.hourly_loss_by_isp_peak, broadband.HOURLY_LOSS_BY_ISP_PEAK_SQL),
+    (broadband.broadband_loss_drilldown, broadband.BROADBAND_LOSS_DRILLDOWN_SQL),
     (geo.geo_latest_snapshot, geo.GEO_LATEST_SNAPSHOT_SQL),
     (geo.geo_tag_results, geo.GEO_TAG_RESULTS_SQL),
     (geo.failures_by_country, geo.FAILURES_BY_COUNTRY_SQL),
