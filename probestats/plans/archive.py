@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from probestats.functions.timeutil import archive_day, archive_msm_id
 from probestats.operators import archive as ops
+from probestats.operators import daily
 from probestats.operators.results import RAW_FOR_CANONICAL
 from probestats.session import unique_subdir
 from probestats.sources.lines import parse_lines, result_rows, unreadable_lines
@@ -77,6 +78,17 @@ def requested_archive_days(spark: SparkSession, root: str, archive_path: str | N
     return ops.day_contents(found).select("msm_id", "day", "requests", "results", "probes", "first_timestamp", "last_timestamp")
 
 
+def requested_range_statistics(spark: SparkSession, root: str, summary_path: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Results, distinct probes and origins, and RTT percentiles for the days of each request.
+
+    ``summary_path`` names the stored daily summaries, to which new days are added first; without one they are built
+    in the shared intermediate folder.
+    """
+    summary_path = summary_path or unique_subdir(spark, "daily-summaries")
+    daily.store_new_days(spark, read_table(spark, root, "ping_results").select("msm_id", "prb_id", "timestamp", "from", "avg"), summary_path)
+    return daily.range_statistics(clamp_to_lifetime(spark, root, as_of), spark.read.parquet(summary_path))
+
+
 def merge_summary_cache(spark: SparkSession, root: str) -> DataFrame:
     """The summary cache after upserting the fetched summaries."""
     return ops.merge_summaries(read_table(spark, root, "measurements"), read_table(spark, root, "summary_updates"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from probestats.operators import networks as ops
-from probestats.operators import traceroute
+from probestats.operators import similarity, traceroute
+from probestats.session import ensure_checkpoint_dir
 from probestats.sources.tables import read_table
 
 
@@ -37,3 +38,10 @@ SELECT a.address AS near_address, b.address AS far_address, a.day, COUNT(DISTINC
        COUNT(DISTINCT a.prb_id) AS probes, COUNT(*) AS differences, median(b.rtt - a.rtt) AS median_delay
 FROM k a JOIN k b ON a.run = b.run AND b.hop = a.hop + 1 GROUP BY ALL
 """
+
+
+def similar_path_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of probes whose traceroutes cross mostly the same routers: redundant vantage points."""
+    ensure_checkpoint_dir(spark)
+    traces = read_table(spark, root, "traceroute_results").select("prb_id", "dst_addr", "result")
+    return similarity.similar_probes(similarity.probe_routers(traces).checkpoint())

@@ -32,6 +32,14 @@ def streaming_hourly_failures(spark: SparkSession, root: str) -> DataFrame:
     return jobs.current_hourly_failures(spark, f"{base}/table")
 
 
+def streaming_probe_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each probe kept reporting, maintained by a stream over the ping results."""
+    base = unique_subdir(spark, "probe-sessions")
+    query = jobs.start_probe_sessions(spark, table_glob(root, "ping_results"), f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return jobs.current_probe_sessions(spark, f"{base}/table")
+
+
 def streaming_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Archive rows added by a stream over the landing result lines."""
     base = unique_subdir(spark, "archive-ingest")
@@ -52,3 +60,12 @@ SELECT to_timestamp(timestamp - timestamp % 3600) AS hour,
        CAST(COUNT(flag) AS BIGINT) AS classified, CAST(COUNT(*) FILTER (WHERE flag) AS BIGINT) AS failures
 FROM p GROUP BY 1
 """
+
+# Reference SQL (DuckDB) for the final table of the probe session stream.
+STREAMING_PROBE_SESSIONS_SQL = """
+WITH p AS (SELECT prb_id, timestamp AS t, msm_id FROM ping_results WHERE prb_id IS NOT NULL AND timestamp IS NOT NULL),
+b AS (SELECT *, COALESCE(t - lag(t) OVER (PARTITION BY prb_id ORDER BY t) > 3600, TRUE) AS begins FROM p),
+n AS (SELECT *, SUM(CAST(begins AS INT)) OVER (PARTITION BY prb_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT prb_id, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS results, COUNT(DISTINCT msm_id) AS measurements
+FROM n GROUP BY prb_id, session
+"""

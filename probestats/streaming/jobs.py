@@ -1,4 +1,4 @@
-"""Streaming versions of the origin loss report, hourly failures and the archive ingest.
+"""Streaming versions of the origin loss report, hourly failures, probe sessions and the archive ingest.
 
 Each job reads its input with a declared schema as a file stream, keeps
 source progress (and aggregation state) in a checkpoint folder and writes
@@ -8,7 +8,7 @@ result as one uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,6 +74,49 @@ def current_hourly_failures(spark: SparkSession, table_path: str) -> DataFrame:
                         "hour timestamp, pings bigint, classified bigint, failures bigint")
 
 
+SESSION_GAP = 3600
+
+
+def session_pieces(pings: DataFrame) -> DataFrame:
+    """Running first and last result, count and measurements per probe and UTC hour.
+
+    Results of one hour are never further apart than the gap that ends a
+    session, so an hour is always part of a single session. Its piece only
+    grows, whatever order results arrive in.
+    """
+    rows = pings.where(F.col("prb_id").isNotNull() & F.col("timestamp").isNotNull())
+    return rows.groupBy("prb_id", F.floor(F.col("timestamp") / SESSION_GAP).alias("hour")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("results"),
+        F.collect_set("msm_id").alias("measurements"))
+
+
+def joined_sessions(pieces: DataFrame) -> DataFrame:
+    """Sessions of each probe: pieces follow each other as long as no gap between results exceeds an hour."""
+    series = Window.partitionBy("prb_id").orderBy("hour")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(series) > SESSION_GAP, F.lit(True))
+    numbered = pieces.withColumn("_begins", begins.cast("int")).withColumn("_session", F.sum("_begins").over(series))
+    return numbered.groupBy("prb_id", "_session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("results").alias("results"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("measurements")))).cast("bigint").alias("measurements")).drop("_session")
+
+
+def start_probe_sessions(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,
+                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the periods in which each probe reports current while ping result files arrive.
+
+    No watermark is set, because a late result can still lengthen or join
+    sessions; the state holds one row per probe and hour seen.
+    """
+    pings = read_stream(spark, source, PING_RESULT, max_files)
+    return start_versioned(session_pieces(pings), table_path, checkpoint_path, available_now)
+
+
+def current_probe_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The sessions as of the last completed micro-batch."""
+    return joined_sessions(read_current(spark, table_path, ["prb_id", "hour"], ["first", "last", "results", "measurements"],
+                                        "prb_id bigint, hour bigint, first bigint, last bigint, results bigint, measurements array<bigint>"))
+
+
 def start_archive_ingest(spark: SparkSession, source: str, stored: DataFrame, archive_path: str,
                          quarantine_path: str, checkpoint_path: str, max_files: int | None = None,
                          available_now: bool = True) -> StreamingQuery:

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from probestats.plans import archive, failures, loss, streaming
@@ -9,7 +11,7 @@ from probestats.sources.schemas import PING_RESULT, RESULT_LINES
 from probestats.streaming import jobs
 from probestats.operators import archive as archive_ops
 from probestats.sources.tables import read_results
-from tests.oracle import normalized
+from tests.oracle import assert_matches, normalized
 
 
 def _land(spark, root, name, landing, parts, schema, order):
@@ -83,5 +85,21 @@ def test_archive_stream_survives_restart_and_relanding(spark, sf_small, scratch)
 
 
 def test_hourly_failures_match_sql(spark, sf_tiny):
-    from tests.oracle import assert_matches
     assert_matches(streaming.streaming_hourly_failures(spark, sf_tiny), sf_tiny, streaming.STREAMING_HOURLY_FAILURES_SQL)
+
+
+def test_probe_sessions_survive_restart_with_late_rows(spark, sf_tiny, scratch):
+    # Arrival order is by a hash of the time, so later files split, lengthen and join earlier sessions.
+    parts = _land(spark, sf_tiny, "ping_results", f"{scratch}/parts", 3, PING_RESULT, ["timestamp"])
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    for batch in ((0,), (1, 2)):
+        for i in batch:
+            _move_in(spark, parts[i], landing, PING_RESULT, i)
+        jobs.start_probe_sessions(spark, f"{landing}/*", table, ckpt, max_files=1).awaitTermination()
+    assert_matches(jobs.current_probe_sessions(spark, table), sf_tiny, streaming.STREAMING_PROBE_SESSIONS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_probe_sessions_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches(streaming.streaming_probe_sessions(spark, root), root, streaming.STREAMING_PROBE_SESSIONS_SQL)
