@@ -86,7 +86,8 @@ def plan_even_shards(classes: Sequence[tuple[int, int, int]], shards: int) -> li
     """At most ``shards`` shards whose largest is as small as this packing finds.
 
     Groups above an even share take shards of their own; the capacity of the
-    others starts at their even share and grows until the rest fits.
+    others starts at their even share, grows until the rest fits, and is then
+    narrowed down to the smallest that does, or to a thousandth above it.
     """
     total, left = sum(size * groups for size, _, groups in classes), shards
     for size, _, groups in classes:
@@ -95,11 +96,19 @@ def plan_even_shards(classes: Sequence[tuple[int, int, int]], shards: int) -> li
         if groups:
             break
     capacity, slack = max(1, -(-total // left)), 1
-    while True:
+    too_small = capacity - 1
+    runs, used = plan_shards(classes, capacity)
+    while used > shards:
+        too_small, capacity, slack = capacity, capacity + slack, 2 * slack
         runs, used = plan_shards(classes, capacity)
+    while capacity - too_small > max(1, capacity // 1000):
+        middle = (too_small + capacity) // 2
+        narrower, used = plan_shards(classes, middle)
         if used <= shards:
-            return runs
-        capacity, slack = capacity + slack, 2 * slack
+            runs, capacity = narrower, middle
+        else:
+            too_small = middle
+    return runs
 
 
 def assign_shards(docs: DataFrame, shards: int | None = None, capacity: int | None = None,

@@ -1,5 +1,7 @@
 """Shards are compared with placing groups one by one."""
 
+import itertools
+import random
 import zlib
 
 from hypothesis import given, settings
@@ -33,6 +35,19 @@ def test_fewest_shards_equal_placing_groups_one_by_one(sizes):
     assert sum(filled) == sum(sizes) and max(filled) <= max(max(sizes), sum(sizes) / 5 + max(sizes))
 
 
+def test_even_shards_are_close_to_the_smallest_capacity_that_fits():
+    rng = random.Random(1)
+    for _ in range(200):
+        sizes = [rng.randrange(1, 200) for _ in range(rng.randrange(5, 60))]
+        classes = [(n, 1, sizes.count(n)) for n in sorted(set(sizes), reverse=True)]
+        filled = [0] * 5
+        for r in plan_even_shards(classes, 5):
+            for i in range(r.items):
+                filled[r.first_bin + i // r.per_bin] += classes[r.item_class][0]
+        fits = next(c for c in itertools.count(-(-sum(sizes) // 5)) if plan_shards(classes, c)[1] <= 5)
+        assert max(filled) <= max(fits, *sizes)
+
+
 def test_odd_documents(spark):
     texts = ["a" * n for n in range(60)] + ["copy"] * 40 + [None, None, "", "é" * 30]
     rows = [(None if i % 17 == 0 else i // 2, t, "x") for i, t in enumerate(texts)]
