@@ -25,6 +25,9 @@ WORD_LEVEL = f"[{_LETTER}]++(?![^\t-\r {_POINT}])|[{_POINT}]++(?![^\t-\r {_LETTE
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, equal to encoding each text in one call.
 
+    So a special token written out in a text, such as an end mark, gets its own id. A corpus that must not forge such
+    tokens has to escape them first.
+
     ``pieces`` is a pattern that cuts a text where no token can cross, so each
     distinct piece needs the tokenizer once. At most ``cache_size`` pieces are
     remembered, the first ones seen; others are encoded again when they return.
@@ -34,13 +37,16 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # special strings inside a text are ordinary text
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cut, self._cache_size = re.compile(pieces).findall, cache_size
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text; a missing text has none."""
-        pieces = self._cut(text or "")
+        text = text or ""
+        if any(token in text for token in self._special):  # they change how the white space before them is cut
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        pieces = self._cut(text)
         known = self._known
         try:
             return b"".join(map(known.__getitem__, pieces))

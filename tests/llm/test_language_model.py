@@ -37,7 +37,6 @@ def test_scores(spark, order):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = [*ODD, "the cat sat on the mat", "the cat sat on the hat", "the cat sat on the hat", "on the mat the cat sat", "zq " * 3000]
     docs = spark.createDataFrame([(i if i % 6 else None, t, i) for i, t in enumerate(texts)], "doc_id long, text string, chunk int")
     got = backoff_scores(docs.repartition(3), path, order, chunk_tokens=30).collect()

@@ -12,7 +12,7 @@ from probestats.llm.best_fit import plan_best_fit
 from probestats.llm.sequence_packing import FreeSpaceTree, pack_documents
 from probestats.llm.tokens import BYTE_LEVEL, WORD_LEVEL, TextEncoder
 
-ODD = ["", "  ", "a  b", "a \n b\n\nc  ", "\x1c a \x1cb\x1c", "x\u00a0\u00a0y z", "<|endoftext|> a<|endoftext|>",
+ODD = ["", "  ", "a  b", "a \n b\n\nc  ", "\x1c a \x1cb\x1c", "x\u00a0\u00a0y z", "<|endoftext|> a<|endoftext|>", "a   <|endoftext|>  b\n\n<|startoftext|>c",
        "It's I'LL 'S don't  's,'s", "é e\u0301 \u0301a,\u0301", "ΑΣ Σ.", "\x85 q\x85\x85w", "a\u200bb \u180e c\u2003 d",
        "1234 5 ½", "\t\tif x:\n\t  return  1\n", "foo,bar ,. x!?y ###", None]
 
@@ -53,7 +53,6 @@ def test_ids_equal_whole_text_encoding(name, pieces):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for cache in (0, 10_000):
         encoder = TextEncoder(path, pieces, cache)
         for text in ODD:
@@ -66,7 +65,6 @@ def test_packing_odd_documents(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = [*ODD, "word " * 100, "word " * 100, "x" * 5000]
     rows = [(i if i != 3 else None, t, "extra", i) for i, t in enumerate(texts)] + [(1, "again", "extra", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, sequence_id string, length int")

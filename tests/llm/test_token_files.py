@@ -16,7 +16,6 @@ def test_round_trip(spark, scratch):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = [*ODD, "long " * 3000, "same", "same", "same"]
     rows = [(len(texts) - i if i % 5 else None, t, "x") for i, t in enumerate(texts)] + [(4, "twice", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, file string")
