@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probestats.functions.keys import key_or_sentinel, sentinel_to_null
@@ -58,3 +58,30 @@ def failure_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
         F.count("is_failure").alias("classified"),
         F.count_if(F.col("is_failure")).alias("failures"),
     )
+
+
+def failure_attribution(flagged: DataFrame) -> DataFrame:
+    """Per measurement: failed pings that point to the probe, to the target, to both or to neither.
+
+    A failure points to the probe if at least half of the probe's pings for
+    other measurements failed in the same UTC hour, and to the target if at
+    least half of the other probes' pings did. Pings are counted per hour,
+    measurement and probe first; the windows see only these counts.
+    """
+    known = flagged.where(F.col("prb_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("is_failure").isNotNull())
+    counts = known.groupBy("msm_id", "prb_id", F.floor(F.col("timestamp") / 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_failure").alias("failed"))
+
+    def others_fail(key: str) -> Column:
+        same = Window.partitionBy("hour", key)
+        n, failed = F.sum("n").over(same) - F.col("n"), F.sum("failed").over(same) - F.col("failed")
+        return (n > 0) & (2 * failed >= n)
+
+    judged = counts.withColumn("probe", others_fail("prb_id")).withColumn("target", others_fail("msm_id"))
+
+    def failures(probe: bool, target: bool) -> Column:
+        return F.sum(F.when((F.col("probe") == probe) & (F.col("target") == target), F.col("failed")).otherwise(0))
+
+    return judged.groupBy("msm_id").agg(
+        F.sum("n").alias("pings"), F.sum("failed").alias("failures"), failures(True, False).alias("probe_faults"),
+        failures(False, True).alias("target_faults"), failures(True, True).alias("shared_faults"), failures(False, False).alias("unexplained"))

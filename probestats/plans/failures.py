@@ -30,6 +30,11 @@ def failure_keyed_by_probe_time(spark: SparkSession, root: str) -> DataFrame:
     return ops.key_by_probe_time(_flagged(spark, root))
 
 
+def failure_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Whether failing pings are the fault of the probe or of the target, from what else failed in the same hour."""
+    return ops.failure_attribution(ops.flag_failures(read_results(spark, root, FLAG_INPUT, ("ping_results",))))
+
+
 def keyed_failure_records(spark: SparkSession, root: str) -> DataFrame:
     """The keyed, flagged records with each whole input record kept as JSON text in ``record``.
 
@@ -134,3 +139,16 @@ SELECT prb_id, CAST(COUNT(*) AS BIGINT) AS results, CAST(COUNT(is_failure) AS BI
        CAST(COUNT(*) FILTER (WHERE is_failure) AS BIGINT) AS failures
 FROM {_FLAGGED} f GROUP BY prb_id
 """
+
+FAILURE_ATTRIBUTION_SQL = f"""
+WITH p AS (SELECT msm_id, prb_id, timestamp // 3600 AS hour, is_failure AS bad FROM {_FLAGGED} f
+           WHERE prb_id IS NOT NULL AND timestamp IS NOT NULL AND is_failure IS NOT NULL),
+j AS (SELECT p.*, COALESCE((SELECT 2 * COUNT(*) FILTER (o.bad) >= COUNT(*) AND COUNT(*) > 0 FROM p o
+                            WHERE o.prb_id = p.prb_id AND o.hour = p.hour AND o.msm_id <> p.msm_id), FALSE) AS probe,
+             COALESCE((SELECT 2 * COUNT(*) FILTER (o.bad) >= COUNT(*) AND COUNT(*) > 0 FROM p o
+                       WHERE o.msm_id = p.msm_id AND o.hour = p.hour AND o.prb_id <> p.prb_id), FALSE) AS target FROM p)
+SELECT msm_id, COUNT(*) AS pings, COUNT(*) FILTER (bad) AS failures, COUNT(*) FILTER (bad AND probe AND NOT target) AS probe_faults,
+       COUNT(*) FILTER (bad AND target AND NOT probe) AS target_faults, COUNT(*) FILTER (bad AND probe AND target) AS shared_faults,
+       COUNT(*) FILTER (bad AND NOT probe AND NOT target) AS unexplained
+FROM j GROUP BY msm_id
+"""

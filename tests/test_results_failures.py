@@ -16,6 +16,7 @@ CASES = [
     (failures.failure_keyed_by_probe_time, failures.FAILURE_KEYED_SQL),
     (failures.results_per_probe_second, failures.RESULTS_PER_PROBE_SECOND_SQL),
     (failures.probe_keyed_results, failures.PROBE_KEYED_SQL),
+    (failures.failure_attribution, failures.FAILURE_ATTRIBUTION_SQL),
     (failures.failure_counts, failures.FAILURE_COUNTS_SQL),
 ]
 
