@@ -60,15 +60,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 12,
 
     texts = docs.select("doc_id", F.md5("text").alias("text_hash"), word_hashes(F.col("text")).alias("_words"))
     seeds = _seeds(texts, "_words", ["doc_id", "text_hash", "_words"], masks)
+    starts_at = F.col("at") - F.col("_item_at")
     found = []
     for block in range(blocks):
         own = items.where(F.pmod("_item", F.lit(blocks)) == block)
-        own_seeds = _seeds(own, "_item_words", ["_item"], masks).withColumnRenamed("at", "_item_at")
-        found.append(seeds.join(F.broadcast(own_seeds), "seed").join(F.broadcast(own), "_item")
-                     .select("doc_id", "text_hash", "item_id", "_item_words", "_words", (F.col("at") - F.col("_item_at")).alias("starts_at")))
+        own_seeds = (_seeds(own.withColumn("_length", F.size("_item_words")), "_item_words", ["_item", "_length"], masks)
+                     .withColumnRenamed("at", "_item_at"))
+        # A task holds all hits of a document at once, so each takes along only the words that the item would lie on.
+        beside = F.slice("_words", F.greatest(starts_at, F.lit(0)) + 1, F.col("_length"))
+        found.append(seeds.join(F.broadcast(own_seeds), "seed")
+                     .select("doc_id", "text_hash", "_item", starts_at.alias("starts_at"), beside.alias("_beside"))
+                     .join(F.broadcast(own), "_item").drop("_item"))
     hits = reduce(DataFrame.unionByName, found)
 
-    equal = F.transform("_item_words", lambda w, i: F.when(F.get(F.col("_words"), i + F.col("starts_at")) == w, 1).otherwise(0))
+    before = F.least("starts_at", F.lit(0))  # an item may begin before the document does
+    equal = F.transform("_item_words", lambda w, i: F.when(F.get(F.col("_beside"), i + before) == w, 1).otherwise(0))
     width = F.least(F.size("_item_words"), F.lit(window))
 
     def total(words: Column) -> Column:

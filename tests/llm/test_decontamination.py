@@ -65,6 +65,14 @@ def test_short_items_with_every_allowed_replacement(spark):
     assert got == plain_overlaps(docs, items) and len(got) == len(docs) - 1
 
 
+def test_long_document_full_of_hits(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, " ".join([passage] * 4000))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    # Every place of the document meets the item; a copy of its words for each hit would take some 20 GB.
+    assert [(r.doc_id, r.item_id, r.equal_words, r.item_words) for r in benchmark_overlaps(docs, bench).collect()] == [(1, 7, 12, 12)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
