@@ -97,14 +97,13 @@ def duplicate_results(candidates: DataFrame) -> DataFrame:
     """Copies, files and whether all copies are identical, per repeated key.
 
     ``candidates`` holds only rows of repeated keys, with ``file_name`` and
-    ``row_text``, a canonical text of the whole row; rendering rows as text
-    is thus limited to the duplicates.
+    ``row_digest``, which is equal for rows that are equal in every column.
     """
     keys = ["msm_id", "prb_id", "timestamp"]
     return candidates.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_name").alias("files"),
-        (F.count_distinct("row_text") == 1).alias("identical"),
+        (F.count_distinct("row_digest") == 1).alias("identical"),
     )
 
 

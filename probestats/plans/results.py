@@ -52,8 +52,9 @@ def result_preview(spark: SparkSession, root: str, limit: int = PREVIEW_LIMIT) -
 def duplicate_result_report(spark: SparkSession, root: str) -> DataFrame:
     """Results stored more than once under one measurement, probe and second.
 
-    Repeated keys are found from the three key columns alone; only the rows
-    of those keys are then read in full and compared.
+    Repeated keys are found from the three key columns alone. To be compared,
+    each row is cut down to its keys, file name and a 128-bit digest of all its
+    columns where it is read, so that whole rows never travel.
     """
     keys = ["msm_id", "prb_id", "timestamp"]
     repeated = ops.repeated_keys(read_results(spark, root, keys))
@@ -61,10 +62,10 @@ def duplicate_result_report(spark: SparkSession, root: str) -> DataFrame:
     for name in RESULT_TABLES:
         t = read_table(spark, root, name)
         whole = F.to_json(F.struct(*[F.col(f"`{c}`") for c in t.columns]))
-        frames.append(t.join(repeated, keys, "left_semi")
-                      .select(*keys, "file_name", whole.alias("row_text")))
-    candidates = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    return ops.duplicate_results(candidates)
+        frames.append(t.select(*keys, "file_name", F.unhex(F.md5(whole)).alias("row_digest")))
+    rows = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    # Of each partition, only its repeated keys are held in memory, and no row is sorted.
+    return ops.duplicate_results(rows.join(repeated.hint("shuffle_hash"), keys, "left_semi"))
 
 
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,16 @@ def test_summary_lookup_is_broadcast(spark, sf_tiny):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_duplicate_report_never_shuffles_whole_rows(spark, sf_tiny):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        text = plan_text(results.duplicate_result_report(spark, sf_tiny))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text, flags=re.M)
+    assert shuffled and not any("src_addr" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("name", ["dns_messages", "dns_questions", "dns_records", "dns_qtype_export",
                                   "dns_rcode_by_measurement"])
 def test_dns_decoder_runs_once(spark, sf_tiny, name):
